@@ -17,6 +17,7 @@ from conftest import assert_same_rows, duck_for
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name, job", [
     ("product_ratings", feed.product_ratings_table),
+    ("product_ratings_filtered", feed.product_ratings_filtered),
     ("fresh_sales_badges", feed.fresh_sales_badges_table),
     ("publishable_ratings", feed.publishable_ratings),
     ("badge_listings", feed.badge_listings),
