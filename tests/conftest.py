@@ -70,6 +70,8 @@ def _norm(v):
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
