@@ -150,6 +150,20 @@ QUERY_LOG = T.StructType([
     T.StructField("referenced_tables", T.ArrayType(T.StringType())),
 ])
 
+VOUCHERS = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("created_date", T.DateType()),
+    T.StructField("created_at_local", T.TimestampNTZType()),
+    T.StructField("campaign_title", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("voucher_code", T.StringType()),
+    T.StructField("redeemed_date", T.DateType()),
+    T.StructField("redeemed_order_id", T.LongType()),
+    T.StructField("is_care_campaign", T.BooleanType()),
+    T.StructField("is_care_processed", T.BooleanType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_facts": ORDER_FACTS,
     "partners": PARTNERS,
@@ -163,6 +177,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "subscriptions": SUBSCRIPTIONS,
     "incentives": INCENTIVES,
     "query_log": QUERY_LOG,
+    "vouchers": VOUCHERS,
 }
 
 

@@ -86,3 +86,25 @@ def test_reorder_mix_labels(spark):
                                "total bigint, food bigint, market bigint")
     got = [r[0] for r in df.select(rules.reorder_mix(F.col("total"), F.col("food"), F.col("market"))).collect()]
     assert got == [rules.MIX_NONE, rules.MIX_MARKET, rules.MIX_FOOD, rules.MIX_BOTH, rules.MIX_OTHER, rules.MIX_NONE]
+
+
+def test_marketing_vouchers_keep_only_non_care_redeemed_in_window(spark):
+    import datetime as dt
+
+    from basketry.operators import trials
+    from basketry.sources.tables import VOUCHERS
+
+    def voucher(vid, created, order, care, processed):
+        return (vid, 1, created, None, "c", "t", "code", None, order, care, processed)
+
+    # Made-up vouchers: one marketing voucher, a care one, one with a NULL care
+    # flag, one unredeemed, one created after the window, and two on one order.
+    d = dt.date(2025, 3, 1)
+    rows = [voucher("a", d, 10, False, False), voucher("b", d, 11, True, False), voucher("c", d, 12, None, False),
+            voucher("d", d, None, False, False), voucher("e", dt.date(2025, 8, 1), 13, False, False),
+            voucher("f", d, 14, False, False), voucher("g", d, 14, False, False)]
+    kept = trials.marketing_vouchers(spark.createDataFrame(rows, VOUCHERS))
+    assert sorted((r.id, r.redeemed_order_id) for r in kept.collect()) == [("a", 10), ("f", 14), ("g", 14)]
+    orders = spark.createDataFrame([(10,), (11,), (14,)], "order_id bigint")
+    flagged = {r.order_id: r.voucher_type for r in trials.with_voucher_flag(orders, kept).collect()}
+    assert flagged == {10: "mkt voucher", 11: None, 14: "mkt voucher"}
