@@ -39,6 +39,16 @@ def query_log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     return spark.readStream.schema(QUERY_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _materialized(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch once under ``folder`` and read it back, so a sink reading it often runs its plan once.
+
+    A re-run of the same micro-batch overwrites the same folder.
+    """
+    path = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.parquet(path)
+
+
 def _run(writer, checkpoint: str) -> StreamingQuery:
     """Process everything that has arrived, in micro-batches, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -69,7 +79,8 @@ def latest_order_state(versions: DataFrame) -> DataFrame:
 def stream_latest_orders(versions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep ``table`` (partitioned by registered_date) equal to the latest version of every order."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(batch.sparkSession, table, batch.select("order_id"), batch, ["order_id"],
+        rows = _materialized(batch, f"{checkpoint}/_batches", batch_id)
+        replace_by_key(rows.sparkSession, table, rows.select("order_id"), rows, ["order_id"],
                        "registered_date", f"{checkpoint}/_staging")
     return _run(latest_order_state(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -84,9 +95,10 @@ def stream_order_lines(versions: DataFrame, table: str, checkpoint: str) -> Stre
     line of the order, and a version without lines removes them.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = current_orders(batch)
+        rows = _materialized(batch, f"{checkpoint}/_batches", batch_id)
+        latest = current_orders(rows)
         lines = explode_lines(latest, order_header(latest))
-        replace_by_key(batch.sparkSession, table, batch.select("order_id"), lines, ["order_id"],
+        replace_by_key(rows.sparkSession, table, rows.select("order_id"), lines, ["order_id"],
                        "registered_date", f"{checkpoint}/_staging")
     return _run(versions.writeStream.foreachBatch(upsert), checkpoint)
 
@@ -105,6 +117,7 @@ def stream_daily_country_gmv(versions: DataFrame, table: str, checkpoint: str) -
     columns = ["order_id", "registered_date", "country_code", "confirmed_order", "total_amount"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = _materialized(batch, f"{checkpoint}/_batches", batch_id)
         spark = batch.sparkSession
         latest = current_orders(batch).select(
             "order_id", "registered_date", F.col("country.country_code").alias("country_code"),
