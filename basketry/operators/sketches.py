@@ -55,7 +55,7 @@ def top_products_by_units(order_facts: DataFrame, min_share: float = 0.001) -> D
     the shuffle carries at most one row per product and task; the grand total
     is a scalar subquery over the same aggregate, not a global sort or window
     (Spark evaluates it as its own job, so the order lines are scanned twice,
-    with only three columns read).  The counts are exact, which meets any
+    reading only the four columns it needs).  The counts are exact, which meets any
     error bound asked of a heavy-hitter sketch.
     """
     lines = (current_orders(order_facts).where(F.col("confirmed_order") == 1)
