@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.labels import fold
+from basketry.llm.near_documents import Sketching, near_duplicates
+from basketry.llm.personal_data import find_personal_data
 from basketry.llm.quality_density import quality_by_density
 from basketry.llm.quality_rules import apply_quality_rules, train_quality_ngrams
 from basketry.llm.toxicity import toxicity_scores
@@ -36,3 +38,19 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     model = train_quality_ngrams(docs, _read(spark, tables_dir, "labels"), F.lit(True))
     return apply_quality_rules(docs, model).select("doc_id", "quality.*")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, with a digest of the places of the four common kinds."""
+    common = ["email", "ip", "card", "phone"]
+    found = find_personal_data(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[of(kind).alias(f"n_{kind}") for kind in common],
+                        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs."""
+    return near_duplicates(_read(spark, tables_dir, "documents"), Sketching(words=2, percent=80))
