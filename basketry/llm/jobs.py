@@ -10,6 +10,7 @@ from basketry.llm.near_documents import Sketching, near_duplicates
 from basketry.llm.personal_data import find_personal_data
 from basketry.llm.quality_density import quality_by_density
 from basketry.llm.quality_rules import apply_quality_rules, train_quality_ngrams
+from basketry.llm.repeated_passages import remove_repeats
 from basketry.llm.toxicity import toxicity_scores
 
 
@@ -54,3 +55,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs."""
     return near_duplicates(_read(spark, tables_dir, "documents"), Sketching(words=2, percent=80))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    left = remove_repeats(_read(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
