@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.cap_filters import near_vectors
 from basketry.llm.labels import fold
 from basketry.llm.near_documents import Sketching, near_duplicates
 from basketry.llm.personal_data import find_personal_data
@@ -62,3 +63,8 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = remove_repeats(_read(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9."""
+    return near_vectors(_read(spark, tables_dir, "embeddings"), cosine=0.9)
