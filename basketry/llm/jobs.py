@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from basketry.llm.cap_filters import near_vectors
 from basketry.llm.labels import fold
+from basketry.llm.mixing import mixed_amounts
 from basketry.llm.near_documents import Sketching, near_duplicates
+from basketry.llm.packing import pack_documents
 from basketry.llm.personal_data import find_personal_data
 from basketry.llm.quality_density import quality_by_density
 from basketry.llm.quality_rules import apply_quality_rules, train_quality_ngrams
@@ -68,3 +70,13 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.9."""
     return near_vectors(_read(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2,048."""
+    return pack_documents(_read(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the words of every document are taken when sources are mixed at weights 1, 2, 3."""
+    return mixed_amounts(_read(spark, tables_dir, "documents"))
