@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.backoff_scores import backoff_scores
 from basketry.llm.cap_filters import near_vectors
 from basketry.llm.labels import fold
 from basketry.llm.mixing import mixed_amounts
@@ -80,3 +81,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the words of every document are taken when sources are mixed at weights 1, 2, 3."""
     return mixed_amounts(_read(spark, tables_dir, "documents"))
+
+
+def corpus_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the word pairs of all other documents predict each document."""
+    return backoff_scores(_read(spark, tables_dir, "documents"))

@@ -155,11 +155,13 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     ``text`` holds the words taken in that pass, in their order and with the
     white space between them; a document taken whole keeps its text as it is.
+    Rows that agree in id, source and size are taken alike.
     """
     placed, blocks = plan_mix(docs, mix)
-    ranges = (_pieces(placed, mix).join(blocks, ["source_no", "block"]).groupBy("doc_id", "size", "start", "pass").agg(
+    first = placed.groupBy("doc_id", "source_no", "size").agg(F.min("start").alias("start"))
+    ranges = (_pieces(first, mix).join(blocks, ["source_no", "block"]).groupBy("doc_id", "source_no", "size", "pass").agg(
         F.collect_list(F.struct("from", "to")).alias("_ranges"), F.sum(F.col("to") - F.col("from")).alias("_words"))
-        .select("doc_id", "_ranges", (F.col("_words") == F.col("size")).alias("_whole")))
+        .select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "_ranges", (F.col("_words") == F.col("size")).alias("_whole")))
 
     def cut(texts: pd.Series, found: pd.Series, whole: pd.Series) -> pd.Series:
         out = []
@@ -176,5 +178,6 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(ranges, "doc_id")
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
+    joined = docs.join(ranges, F.col("doc_id").eqNullSafe(F.col("_id")) & (size == F.col("_size")))
     return joined.withColumn("text", F.pandas_udf(cut, "string")("text", "_ranges", "_whole")).select(*docs.columns)
