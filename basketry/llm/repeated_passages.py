@@ -103,10 +103,10 @@ def earlier_strings(texts: list[bytes], length: int) -> list[np.ndarray]:
     starts = np.concatenate([[0], np.cumsum(sizes + 1)])
     for t, s in zip(texts, starts):
         joined[s:s + len(t)] = np.frombuffer(t, np.uint8).astype(np.int64) + 1  # 0 ends a text
-    order = suffix_array(joined, 257)
-    prefixes = permuted_common_prefixes(joined, order, length)
+    order = suffix_array(joined, 257, length)
     room = np.repeat(starts[1:] - 1, sizes + 1) - np.arange(len(joined)) >= length
     order = order[room[order]]  # strings of the full length; equal ones are neighbours
+    prefixes = permuted_common_prefixes(joined, order, length)
     fresh = np.flatnonzero(np.append(True, prefixes[order[1:]] < length)) if len(order) else np.zeros(0, int)
     first = np.zeros(len(joined), bool)
     if len(order):

@@ -16,8 +16,8 @@ import numpy as np
 _MOST_BUCKETS = 1024
 
 
-def _by_doubling(text: np.ndarray) -> np.ndarray:
-    """Suffix order by sorting pairs of ranks, each round covering twice the length."""
+def _by_doubling(text: np.ndarray, depth: int) -> np.ndarray:
+    """Suffix order by sorting pairs of ranks, each round covering twice the length, up to ``depth`` symbols."""
     rank, step, n = text.astype(np.int64), 1, len(text)
     while True:
         after = np.zeros(n, np.int64)
@@ -28,13 +28,13 @@ def _by_doubling(text: np.ndarray) -> np.ndarray:
         rank = np.empty(n, np.int64)
         rank[order] = new
         step *= 2
-        if new[-1] == n - 1 or step >= n:
+        if new[-1] == n - 1 or step >= min(n, depth):
             return order
 
 
 def _scatter(values: np.ndarray, symbols: np.ndarray, at: np.ndarray, out: np.ndarray, back: bool) -> None:
     """Append ``values`` to the buckets of their symbols, in order; ``at`` holds each bucket's next free place."""
-    order = np.argsort(symbols, kind="stable")
+    order = np.argsort(symbols.astype(np.uint16), kind="stable")  # numpy sorts short integers in linear time
     values, symbols = values[order], symbols[order]
     first = np.flatnonzero(np.diff(symbols, prepend=-1))
     counts = np.diff(np.append(first, len(symbols)))
@@ -87,13 +87,17 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, size: int)
     return out
 
 
-def suffix_array(text: np.ndarray, size: int) -> np.ndarray:
-    """Start of every suffix of ``text`` (symbols from 0 to ``size`` - 1) in ascending order; a prefix comes first."""
+def suffix_array(text: np.ndarray, size: int, depth: int | None = None) -> np.ndarray:
+    """Start of every suffix of ``text`` (symbols from 0 to ``size`` - 1) in ascending order; a prefix comes first.
+
+    With ``depth``, suffixes that agree in so many symbols may come in any order.
+    """
     n = len(text)
+    depth = n if depth is None else depth
     if n < 2:
         return np.arange(n)
     if size > _MOST_BUCKETS:
-        return _by_doubling(text)
+        return _by_doubling(text, depth)
     # S where the next different symbol is larger; the end counts as smaller than any symbol
     change = np.flatnonzero(np.diff(text))
     rising = np.append(text[change + 1] > text[change], False)
@@ -101,14 +105,15 @@ def suffix_array(text: np.ndarray, size: int) -> np.ndarray:
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if not len(leftmost):
         return _induce(text, smaller, leftmost, size)
-    rough = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")], size)
+    rough = _induce(text, smaller, leftmost[np.argsort(text[leftmost].astype(np.uint16), kind="stable")], size)
     chosen = np.zeros(n, bool)
     chosen[leftmost] = True
     ordered = rough[chosen[rough]]
     names = np.zeros(n, np.int64)
     names[ordered] = np.concatenate([[0], np.cumsum(_different(text, leftmost, ordered))])
     reduced = names[leftmost]
-    seeds = leftmost[suffix_array(reduced, int(reduced.max()) + 1)]
+    # a name spans two symbols at least, of which the last is the next name's first
+    seeds = leftmost[suffix_array(reduced, int(reduced.max()) + 1, depth // 2 + 1)]
     return _induce(text, smaller, seeds, size)
 
 
