@@ -83,7 +83,7 @@ def _totals(keys: np.ndarray) -> np.ndarray:
     return n[where]
 
 
-def backoff_scores(docs: DataFrame, discount: float = 0.4, frequent: float = 0.001, shard_words: int = 4_000_000) -> DataFrame:
+def backoff_scores(docs: DataFrame, discount: float = 0.4, frequent: float = 0.001, shard_words: int = 1_500_000) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for each id, natural logarithms.
 
     A document's own pairs do not count as evidence for it. NULL and empty
@@ -100,7 +100,7 @@ def backoff_scores(docs: DataFrame, discount: float = 0.4, frequent: float = 0.0
     known_counts = np.array([common[int(w)] for w in known], np.int64)
 
     def split(batches):
-        for pdf in batches:
+        for pdf in (batch[k:k + 2000] for batch in batches for k in range(0, len(batch), 2000)):
             words = [word_numbers(t) for t in pdf.text]
             sizes = np.array([len(w) + 1 if len(w) else 0 for w in words])
             first = np.concatenate([np.zeros(0, np.uint32), *[np.append(np.uint32(_START), w) for w in words if len(w)]])
