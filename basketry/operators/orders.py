@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ["product_id", "product_name", "quantity", "subtotal", "total"]
 
 
-def current_orders(order_facts: DataFrame) -> DataFrame:
+def current_orders(order_facts: DataFrame, where: Column | None = None) -> DataFrame:
     """Latest version of each order (rows tied on ``ingested_at`` are exact copies).
 
     A ``row_number() == 1`` filter lets Spark keep only the top row per order
     on each map task before the shuffle on ``order_id``.  Columns that later
     steps do not read are pruned through the window down to the scan.
+
+    With ``where``, only orders whose latest version meets that condition come
+    back. The latest ``ingested_at`` is then found from two narrow columns, so
+    the condition reaches the scan of the full rows even if versions of one
+    order differ in it.
     """
+    if where is not None:
+        newest = order_facts.groupBy(F.col("order_id").alias("_order")).agg(F.max("ingested_at").alias("_newest"))
+        rows = order_facts.where(where)
+        order_facts = rows.join(newest, rows["order_id"].eqNullSafe(F.col("_order"))
+                                & rows["ingested_at"].eqNullSafe(F.col("_newest"))).drop("_order", "_newest")
     latest_first = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
     return (order_facts
             .withColumn("_version_rank", F.row_number().over(latest_first))

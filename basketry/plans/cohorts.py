@@ -104,13 +104,27 @@ def trial_profiles(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW
                                  t.fx_rates, t.incentives, start, end, followup_end, plus_day)
 
 
-def trial_first_order_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trials.first_order_economics(trial_profiles(spark, tables_dir))
+def trial_first_order_economics(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
+                                end: dt.date = WINDOW_END, followup_end: dt.date = FOLLOWUP_END,
+                                plus_day: dt.date = PLUS_DAY) -> DataFrame:
+    return trials.first_order_economics(trial_profiles(spark, tables_dir, start, end, followup_end, plus_day))
 
 
-def trial_incentive_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trials.incentive_breakdown(trial_profiles(spark, tables_dir))
+def trial_incentive_breakdown(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
+                              end: dt.date = WINDOW_END, followup_end: dt.date = FOLLOWUP_END,
+                              plus_day: dt.date = PLUS_DAY) -> DataFrame:
+    return trials.incentive_breakdown(trial_profiles(spark, tables_dir, start, end, followup_end, plus_day))
 
 
-def trial_reorder_frequency_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trials.reorder_frequency_bands(trial_profiles(spark, tables_dir))
+def trial_reorder_frequency_bands(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
+                                  end: dt.date = WINDOW_END, followup_end: dt.date = FOLLOWUP_END,
+                                  plus_day: dt.date = PLUS_DAY) -> DataFrame:
+    return trials.reorder_frequency_bands(trial_profiles(spark, tables_dir, start, end, followup_end, plus_day))
+
+
+def marketing_voucher_orders(spark: SparkSession, tables_dir: str, start: dt.date = trials.VOUCHERS_FROM,
+                             end: dt.date = trials.VOUCHERS_TO) -> DataFrame:
+    """Each user's first order, flagged if a marketing voucher created from ``start`` to ``end`` was redeemed on it."""
+    t = Tables(spark, tables_dir)
+    firsts = t.customer_orders.where("acq").select("user_id", "order_id").distinct()
+    return trials.with_voucher_flag(firsts, trials.marketing_vouchers(t.vouchers, start, end))

@@ -10,14 +10,12 @@ small batch against a large table moves only those days.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators.orders import current_orders
-from basketry.sources.sinks import read_back
+from basketry.sources.sinks import read_back, swap_days
 from basketry.sources.tables import ORDER_FACTS
 
 PARTITION_COLUMN = "registered_date"
@@ -52,17 +50,14 @@ def _mismatches(declared: T.DataType, stored: T.DataType, path: str) -> list[str
 def check_files_fit(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise ``SchemaMismatch`` unless every file under ``path`` stores every declared column with its type.
 
-    Footers are merged across all files (a distributed read of metadata only),
-    so one odd file among thousands fails the check too; Spark itself refuses
-    to merge files whose types conflict.
+    Each file is read by itself, as a merged schema hides a column that only
+    some files lack; only footers are read.
     """
-    try:
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception as exc:
-        raise SchemaMismatch(f"{path}: files do not agree on a schema: {exc}") from exc
-    problems = _mismatches(schema, stored, "")
+    problems = []
+    for file in spark.read.schema(schema).parquet(path).inputFiles():
+        problems += [f"{file}: {p}" for p in _mismatches(schema, spark.read.parquet(file).schema, "")]
     if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        raise SchemaMismatch("; ".join(problems[:20]))
 
 
 def invalid_reason() -> F.Column:
@@ -72,10 +67,8 @@ def invalid_reason() -> F.Column:
 
 
 def write_order_table(orders: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write orders partitioned by day; range partitioning splits a busy day over many tasks."""
-    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (orders.repartitionByRange(partitions, PARTITION_COLUMN, "order_id")
-     .write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path))
+    """Write orders partitioned by day; a busy day is split over several tasks."""
+    orders.hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_order_table(spark: SparkSession, path: str) -> DataFrame:
@@ -103,10 +96,7 @@ def merge_orders(spark: SparkSession, table_path: str, batch: DataFrame, staging
     """Merge order versions into the table at ``table_path``; an older or equal version changes nothing.
 
     Only the days holding a batch order, in the table or in the batch, are
-    read and rewritten (dynamic partition overwrite).  The merged days are
-    first written to a fresh folder under ``staging_root``, because Spark
-    cannot overwrite files it is reading; a merge stopped half-way is
-    repaired by running it again, since the latest version always wins.
+    read and rewritten, by way of a fresh folder under ``staging_root``.
     """
     table = read_order_table(spark, table_path)
     batch = batch.select(*ORDER_FACTS.fieldNames())
@@ -115,12 +105,4 @@ def merge_orders(spark: SparkSession, table_path: str, batch: DataFrame, staging
     days = stored_days.unionByName(batch.select(PARTITION_COLUMN)).distinct()
     touched = table.join(days, PARTITION_COLUMN, "left_semi")
     merged = current_orders(touched.unionByName(batch))
-    staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    write_order_table(merged, staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        read_order_table(spark, staging).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_order_table(spark, table_path)
+    return swap_days(table_path, table, days, merged, PARTITION_COLUMN, staging_root)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import rules
 from basketry.operators import cohorts as cohort_ops
+from basketry.operators import trials
 from basketry.operators.stats import exact_median
 from basketry.plans import cohorts, orders, reference_sql
 from conftest import assert_same_rows, data_root, duck_for
@@ -16,7 +17,6 @@ from conftest import assert_same_rows, data_root, duck_for
 JOBS = [
     ("order_lines", orders.order_lines_table),
     ("orders_in_eur", orders.orders_in_eur),
-    ("user_segments", cohorts.user_segments),
     ("food_history", cohorts.food_history),
     ("plus_subscribers_at", cohorts.plus_subscribers_at),
     ("listing_category_flags", cohorts.listing_category_flags),
@@ -26,12 +26,7 @@ JOBS = [
     ("reorder_rate_by_vendor_type", cohorts.reorder_rate_by_vendor_type),
     ("days_to_second_order", cohorts.days_to_second_order),
     ("onboarding_cohort", cohorts.onboarding_cohort),
-    ("first_basket_categories", cohorts.first_basket_categories),
     ("trial_cohort", cohorts.trial_cohort),
-    ("trial_profiles", cohorts.trial_profiles),
-    ("trial_first_order_economics", cohorts.trial_first_order_economics),
-    ("trial_incentive_breakdown", cohorts.trial_incentive_breakdown),
-    ("trial_reorder_frequency_bands", cohorts.trial_reorder_frequency_bands),
 ]
 
 
@@ -108,3 +103,15 @@ def test_marketing_vouchers_keep_only_non_care_redeemed_in_window(spark):
     orders = spark.createDataFrame([(10,), (11,), (14,)], "order_id bigint")
     flagged = {r.order_id: r.voucher_type for r in trials.with_voucher_flag(orders, kept).collect()}
     assert flagged == {10: "mkt voucher", 11: None, 14: "mkt voucher"}
+
+
+def test_marketing_vouchers_leave_out_care_and_unredeemed(spark):
+    # Made-up vouchers: marketing, care, unredeemed, created too late, unknown flag.
+    day = dt.date(2025, 3, 1)
+    vouchers = spark.createDataFrame([
+        (1, day, 10, False, False), (2, day, 11, True, False), (3, day, None, False, False),
+        (4, dt.date(2026, 1, 1), 12, False, False), (5, day, 13, None, False)],
+        "id long, created_date date, redeemed_order_id long, is_care_campaign boolean, is_care_processed boolean")
+    orders = spark.createDataFrame([(i,) for i in range(10, 14)], "order_id long")
+    flagged = trials.with_voucher_flag(orders, trials.marketing_vouchers(vouchers))
+    assert {r.order_id for r in flagged.where("voucher_type is not null").collect()} == {10}

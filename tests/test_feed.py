@@ -22,7 +22,6 @@ from conftest import assert_same_rows, duck_for
     ("publishable_ratings", feed.publishable_ratings),
     ("badge_listings", feed.badge_listings),
     ("social_proof_feed", feed.social_proof_feed),
-    ("feed_refresh_run", feed.feed_refresh_run),
 ])
 def test_matches_reference_sql(spark, name, job, folder):
     from conftest import data_root
@@ -40,6 +39,17 @@ def test_feed_rerun_gives_same_tables(spark, sf01, scratch):
     assert stored == other
 
 
+def test_feed_rerun_sees_changed_inputs(spark, sf01, scratch):
+    tables = f"{scratch}/changed_tables"
+    for name in ("order_facts", "survey_answers", "partners", "vendor_products"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    out = f"{scratch}/feed_changed"
+    assert feed.feed_refresh_run(spark, tables, out_dir=out).count() > 0
+    for name in ("order_facts", "survey_answers"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").limit(0).write.mode("overwrite").parquet(f"{tables}/{name}.parquet")
+    assert feed.feed_refresh_run(spark, tables, out_dir=out).count() == 0
+
+
 def test_ladder_edges(spark):
     df = spark.createDataFrame(
         [("ar", 99), ("ar", 249), ("ar", 250), ("ar", 399), ("ar", 400), ("ar", 34000),

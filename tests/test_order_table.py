@@ -65,3 +65,24 @@ def test_merge_keeps_latest_version_and_is_idempotent(spark, scratch):
         assert got == {1: ("delivered", t(2025, 7, 3)), 2: ("delivered", t(2025, 7, 2)),
                        3: ("delivered", t(2025, 7, 5)), 4: ("delivered", t(2025, 7, 1, 12))}
     assert merged.where(F.col("order_id") == 3).first().registered_date == dt.date(2025, 7, 5)
+
+
+def test_merge_moves_an_order_to_another_day(spark, scratch):
+    # Made-up versions: the only order of a day is restated on another day.
+    t = dt.datetime
+    path = f"{scratch}/moved/table"
+    order_table.write_order_table(spark.createDataFrame(
+        [_order(1, t(2025, 7, 1, 11), "pending"), _order(2, t(2025, 7, 2), "delivered", dt.date(2025, 7, 2))], ORDER_FACTS), path)
+    batch = spark.createDataFrame([_order(1, t(2025, 7, 3), "delivered", dt.date(2025, 7, 2))], ORDER_FACTS)
+    merged = loads.order_facts_merge(spark, path, batch, f"{scratch}/moved/staging")
+    assert sorted((r.order_id, r.registered_date) for r in merged.collect()) == [
+        (1, dt.date(2025, 7, 2)), (2, dt.date(2025, 7, 2))]
+
+
+def test_load_fails_if_one_of_two_files_lacks_a_column(spark, scratch):
+    raw = f"{scratch}/uneven"
+    rows = spark.createDataFrame([_order(1, dt.datetime(2025, 7, 1), "pending")], ORDER_FACTS)
+    rows.coalesce(1).write.parquet(raw)
+    rows.drop("total_amount").coalesce(1).write.mode("append").parquet(raw)
+    with pytest.raises(order_table.SchemaMismatch, match="total_amount: missing"):
+        order_table.check_files_fit(spark, raw, ORDER_FACTS)
