@@ -86,32 +86,19 @@ def test_reorder_mix_labels(spark):
 def test_marketing_vouchers_keep_only_non_care_redeemed_in_window(spark):
     import datetime as dt
 
-    from basketry.operators import trials
     from basketry.sources.tables import VOUCHERS
 
     def voucher(vid, created, order, care, processed):
-        return (vid, 1, created, None, "c", "t", "code", None, order, care, processed)
+        return (vid, created, order, care, processed)
 
     # Made-up vouchers: one marketing voucher, a care one, one with a NULL care
     # flag, one unredeemed, one created after the window, and two on one order.
     d = dt.date(2025, 3, 1)
-    rows = [voucher("a", d, 10, False, False), voucher("b", d, 11, True, False), voucher("c", d, 12, None, False),
-            voucher("d", d, None, False, False), voucher("e", dt.date(2025, 8, 1), 13, False, False),
-            voucher("f", d, 14, False, False), voucher("g", d, 14, False, False)]
+    rows = [voucher(1, d, 10, False, False), voucher(2, d, 11, True, False), voucher(3, d, 12, None, False),
+            voucher(4, d, None, False, False), voucher(5, dt.date(2025, 8, 1), 13, False, False),
+            voucher(6, d, 14, False, False), voucher(7, d, 14, False, False)]
     kept = trials.marketing_vouchers(spark.createDataFrame(rows, VOUCHERS))
-    assert sorted((r.id, r.redeemed_order_id) for r in kept.collect()) == [("a", 10), ("f", 14), ("g", 14)]
+    assert sorted((r.id, r.redeemed_order_id) for r in kept.collect()) == [(1, 10), (6, 14), (7, 14)]
     orders = spark.createDataFrame([(10,), (11,), (14,)], "order_id bigint")
     flagged = {r.order_id: r.voucher_type for r in trials.with_voucher_flag(orders, kept).collect()}
     assert flagged == {10: "mkt voucher", 11: None, 14: "mkt voucher"}
-
-
-def test_marketing_vouchers_leave_out_care_and_unredeemed(spark):
-    # Made-up vouchers: marketing, care, unredeemed, created too late, unknown flag.
-    day = dt.date(2025, 3, 1)
-    vouchers = spark.createDataFrame([
-        (1, day, 10, False, False), (2, day, 11, True, False), (3, day, None, False, False),
-        (4, dt.date(2026, 1, 1), 12, False, False), (5, day, 13, None, False)],
-        "id long, created_date date, redeemed_order_id long, is_care_campaign boolean, is_care_processed boolean")
-    orders = spark.createDataFrame([(i,) for i in range(10, 14)], "order_id long")
-    flagged = trials.with_voucher_flag(orders, trials.marketing_vouchers(vouchers))
-    assert {r.order_id for r in flagged.where("voucher_type is not null").collect()} == {10}
