@@ -1,7 +1,7 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 A filter is a random direction; a vector belongs to it if their inner product
-exceeds a bound. Directions come from a product code: every half of the space
+exceeds a bound. Directions come from product codes: every half of the space
 has its own random code words, and each pair of them is one direction, so all
 directions that a vector exceeds are listed from two short sorted lists.
 Vectors that share a filter are compared exactly, in double precision.
@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from basketry.llm.blocks import block_pairs
 from basketry.llm.components import connected_components
@@ -24,17 +25,23 @@ from basketry.llm.staging import stage
 
 @dataclass(frozen=True)
 class Caps:
-    """``words`` code words for either half; a vector exceeds a filter from ``bound`` standard deviations on."""
+    """``codes`` product codes with ``words`` code words for either half.
 
+    A vector exceeds a filter from ``bound`` standard deviations on.
+    """
+
+    codes: int
     words: int
     bound: float
 
 
-def caps_for(rows: int, cosine: float, bucket: int = 200, shared: float = 24.0) -> Caps:
-    """Filters of which a random one takes about ``bucket`` of ``rows`` vectors and a pair at ``cosine`` shares ``shared``.
+def caps_for(rows: int, cosine: float, bucket: int = 200, codes: int = 3, shared: float = 9.0) -> Caps:
+    """Filters of which a random one takes about ``bucket`` of ``rows`` vectors.
 
-    A pair shares none of them with a probability of about e^-shared. The
-    number of filters grows with the data, so the buckets do not.
+    A pair at ``cosine`` shares about ``shared`` of them in every code. Filters
+    of one code have words in common, so a pair can miss them all together;
+    several codes make that rare. The number of filters grows with the data,
+    so the buckets do not.
     """
     tail = lambda x: math.erfc(x / math.sqrt(2)) / 2
     bound = 2.0
@@ -43,31 +50,45 @@ def caps_for(rows: int, cosine: float, bucket: int = 200, shared: float = 24.0)
     x = np.linspace(bound, bound + 6, 3001)
     both = float(np.sum(np.exp(-x * x / 2) / math.sqrt(2 * math.pi) * (x[1] - x[0]) * np.array(
         [tail((bound - cosine * v) / math.sqrt(1 - cosine**2)) for v in x])))
-    return Caps(math.ceil(math.sqrt(shared / both)), bound)
+    return Caps(codes, math.ceil(math.sqrt(shared / both)), bound)
 
 
-def code_words(dimensions: int, caps: Caps) -> tuple[np.ndarray, np.ndarray]:
-    """Unit code words of the two halves."""
+def code_words(dimensions: int, caps: Caps) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each code an order of the dimensions and the unit code words of the two halves."""
     draw = np.random.default_rng(dimensions)
-    halves = []
-    for d in (dimensions - dimensions // 2, dimensions // 2):
-        w = draw.normal(size=(caps.words, max(d, 1)))[:, :d]
-        halves.append(w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12))
-    return halves[0], halves[1]
-
-
-def exceeded_filters(unit: np.ndarray, halves: tuple[np.ndarray, np.ndarray], caps: Caps) -> np.ndarray:
-    """Sorted numbers of all filters whose bound a unit vector reaches; its best one if it reaches none."""
-    cut = len(halves[0][0])
-    bound = caps.bound * math.sqrt(2 / len(unit))
-    first, second = halves[0] @ unit[:cut], halves[1] @ unit[cut:]
-    order = np.argsort(-second, kind="stable")
-    counts = np.searchsorted(-second[order], first - bound, side="right")
-    if not counts.any():
-        return np.array([int(first.argmax()) * caps.words + int(second.argmax())])
-    hits = np.repeat(np.arange(len(first)), counts)
-    rank = np.arange(len(hits)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.sort(hits * caps.words + order[rank])
+    out = []
+    for _ in range(caps.codes):
+        halves = []
+        for d in (dimensions - dimensions // 2, dimensions // 2):
+            w = draw.normal(size=(caps.words, max(d, 1)))[:, :d]
+            halves.append(w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12))
+        out.append((draw.permutation(dimensions), *halves))
+    return out
+
+
+def exceeded_filters(unit: np.ndarray, codes: list[tuple[np.ndarray, np.ndarray, np.ndarray]], caps: Caps) -> np.ndarray:
+    """Sorted numbers of all filters whose bound a unit vector reaches; the best one of a code in which it reaches none."""
+    bound, out = caps.bound * math.sqrt(2 / len(unit)), []
+    for k, (dimensions, left, right) in enumerate(codes):
+        turned = unit[dimensions]
+        first, second = left @ turned[:left.shape[1]], right @ turned[left.shape[1]:]
+        order = np.argsort(-second, kind="stable")
+        counts = np.searchsorted(-second[order], first - bound, side="right")
+        if counts.any():
+            hits = np.repeat(np.arange(len(first)), counts)
+            rank = np.arange(len(hits)) - np.repeat(np.cumsum(counts) - counts, counts)
+            found = np.sort(hits * caps.words + order[rank])
+        else:
+            found = np.array([int(first.argmax()) * caps.words + int(second.argmax())])
+        out.append(found + k * caps.words**2)
+    return np.concatenate(out)
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, in double precision; first to a largest part of 1, so that no square overflows."""
+    x = vectors.astype(float)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _links_in_piece(x: np.ndarray, across: np.ndarray | None, filters: list[np.ndarray], current: int, cosine: float):
@@ -113,35 +134,38 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows: int = 1024
     and only counts and spanning trees leave a comparison, not its pairs.
     """
     all_ids = stage(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
+    kind = vectors.schema["embedding"].dataType.elementType
     usable = (F.col("vec_id").isNotNull() & F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
               & F.exists("embedding", lambda v: v != 0))
-    valid = all_ids.where(usable).withColumn("embedding", F.transform("embedding", lambda v: v + F.lit(0.0)))
+    valid = all_ids.where(usable).withColumn("embedding", F.transform("embedding", lambda v: v + F.lit(0).cast(kind)))  # no -0.0
     sets = stage(valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
     caps = caps_for(sets.count(), cosine)
 
-    def decode(batches):
-        halves = {}
-        for pdf in batches:
-            rows = []
-            for vector, i, copies in zip(pdf.embedding, pdf.id, pdf.copies):
-                v = np.asarray(vector, float)
-                v = v / np.abs(v).max()
-                v = v / np.linalg.norm(v)
-                if len(v) not in halves:
-                    halves[len(v)] = code_words(len(v), caps)
-                found = exceeded_filters(v, halves[len(v)], caps)
-                rows += [(len(v) << 40 | int(f), i, copies, v.tobytes(), found.tobytes()) for f in found]
-            yield pd.DataFrame(rows, columns=["filter", "id", "copies", "vector", "filters"])
-
-    listed = stage(sets.mapInPandas(decode, "filter long, id long, copies long, vector binary, filters binary"), "filters")
+    exact = np.float32 if isinstance(kind, FloatType) else float
+    packed = np.min_scalar_type(caps.codes * caps.words**2)
+    codes = {}
+
+    def decode(embeddings: pd.Series) -> pd.DataFrame:
+        rows = []
+        for vector in embeddings:
+            v, d = np.asarray(vector, exact), len(vector)
+            if d not in codes:
+                codes[d] = code_words(d, caps)
+            found = exceeded_filters(_units(v[None])[0], codes[d], caps)
+            rows.append((d << 40 | found, found.astype(packed).tobytes(), v.tobytes()))
+        return pd.DataFrame(rows, columns=["filter", "filters", "vector"])
+
+    decoded = stage(sets.select("id", "copies", F.pandas_udf(decode, "filter array<long>, filters binary, vector binary")(
+        "embedding").alias("d")).select("id", "copies", "d.*"), "filters")
+    listed = decoded.withColumn("filter", F.explode("filter"))
     sizes = stage(listed.groupBy("filter").agg(F.count("*").alias("n_members")).where("n_members > 1"), "filter-sizes")
     total = sizes.agg(F.sum("n_members")).first()[0] or 0
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for (name, left, right), piece in pdf.groupby(["filter", "left", "right"], sort=False):
-            x = np.frombuffer(b"".join(piece.vector), float).reshape(len(piece), -1)
-            filters = [np.frombuffer(f, np.int64) for f in piece.filters]
+            x = _units(np.frombuffer(b"".join(piece.vector), exact).reshape(len(piece), -1))
+            filters = [np.frombuffer(f, packed) for f in piece.filters]
             i, j = _links_in_piece(x, piece.block.to_numpy() if left != right else None, filters, name & (1 << 40) - 1, cosine)
             if len(i):
                 ids, copies = piece.id.to_numpy(), piece.copies.to_numpy()
