@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def running_total(rows: DataFrame, group: str, order: list[str], value: str, name: str, n_rows: int,
-                  part_rows: int = 200_000) -> DataFrame:
+                  part_rows: int = 20_000) -> DataFrame:
     """``rows`` with ``name``: the sum of ``value`` over the rows of the same group that come before.
 
     The order is fixed but arbitrary: groups are dealt into parts by a hash of
