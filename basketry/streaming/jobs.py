@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators import quality
-from basketry.operators.orders import current_orders, explode_lines, order_header
+from basketry.operators.orders import explode_lines, order_header
 from basketry.sources.tables import ORDER_FACTS, QUERY_LOG, SURVEY_ANSWERS
 from basketry.streaming.sinks import read_batch_folders, replace_by_key, write_batch_folder
 
@@ -56,6 +56,21 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """For every order in a micro-batch, the newest version that ever arrived and, in ``days``, all days it was registered on.
+
+    Both are kept in the state store, so a version that arrives after a newer
+    one changes nothing, and a sink knows which days may hold older versions.
+    """
+    return (versions.groupBy("order_id")
+            .agg(F.max_by(F.struct(*versions.columns), "ingested_at").alias("_v"), F.collect_set("registered_date").alias("days"))
+            .select("_v.*", "days"))
+
+
+def _days(batch: DataFrame) -> DataFrame:
+    return batch.select(F.explode("days").alias("registered_date")).distinct()
+
+
 # Current version of every order -------------------------------------------------------------
 
 LATEST_COLUMNS = ["order_id", "registered_date", "order_status", "confirmed_order", "total_amount", "ingested_at",
@@ -63,7 +78,7 @@ LATEST_COLUMNS = ["order_id", "registered_date", "order_status", "confirmed_orde
 
 
 def latest_order_state(versions: DataFrame) -> DataFrame:
-    """Per order: values of the latest version and the count of distinct ``ingested_at`` seen.
+    """Per order: values of the latest version, the count of distinct ``ingested_at`` seen and all its days.
 
     Exact repeats are dropped by (order_id, ingested_at) in the state store;
     the latest version is the maximum of a struct led by ``ingested_at``.
@@ -71,9 +86,9 @@ def latest_order_state(versions: DataFrame) -> DataFrame:
     latest = F.max(F.struct("ingested_at", "registered_date", "order_status", "confirmed_order", "total_amount"))
     return (versions.dropDuplicates(["order_id", "ingested_at"])
             .groupBy("order_id")
-            .agg(latest.alias("_v"), F.count(F.lit(1)).alias("versions"))
+            .agg(latest.alias("_v"), F.count(F.lit(1)).alias("versions"), F.collect_set("registered_date").alias("days"))
             .select("order_id", "_v.registered_date", "_v.order_status", "_v.confirmed_order", "_v.total_amount",
-                    "_v.ingested_at", "versions"))
+                    "_v.ingested_at", "versions", "days"))
 
 
 def stream_latest_orders(versions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -81,7 +96,7 @@ def stream_latest_orders(versions: DataFrame, table: str, checkpoint: str) -> St
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = _materialized(batch, f"{checkpoint}/_batches", batch_id)
         replace_by_key(rows.sparkSession, table, rows.select("order_id"), rows, ["order_id"],
-                       "registered_date", f"{checkpoint}/_staging")
+                       "registered_date", f"{checkpoint}/_staging", LATEST_COLUMNS, _days(rows))
     return _run(latest_order_state(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
@@ -90,17 +105,15 @@ def stream_latest_orders(versions: DataFrame, table: str, checkpoint: str) -> St
 def stream_order_lines(versions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep the line table equal to the lines of each order's latest version.
 
-    Versions arrive in ``ingested_at`` order, so the latest version of an
-    order inside a micro-batch is the latest so far: it replaces every stored
-    line of the order, and a version without lines removes them.
+    The newest version so far replaces every stored line of its order, and a
+    version without lines removes them.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = _materialized(batch, f"{checkpoint}/_batches", batch_id)
-        latest = current_orders(rows)
-        lines = explode_lines(latest, order_header(latest))
+        lines = explode_lines(rows, order_header(rows))
         replace_by_key(rows.sparkSession, table, rows.select("order_id"), lines, ["order_id"],
-                       "registered_date", f"{checkpoint}/_staging")
-    return _run(versions.writeStream.foreachBatch(upsert), checkpoint)
+                       "registered_date", f"{checkpoint}/_staging", days=_days(rows))
+    return _run(newest_versions(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 # Daily confirmed value per country, with corrections ---------------------------------------------
@@ -119,12 +132,12 @@ def stream_daily_country_gmv(versions: DataFrame, table: str, checkpoint: str) -
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = _materialized(batch, f"{checkpoint}/_batches", batch_id)
         spark = batch.sparkSession
-        latest = current_orders(batch).select(
+        days = _days(batch)
+        latest = batch.select(
             "order_id", "registered_date", F.col("country.country_code").alias("country_code"),
             "confirmed_order", "total_amount")
         stored = replace_by_key(spark, orders_path, batch.select("order_id"), latest, ["order_id"],
-                                "registered_date", f"{checkpoint}/_staging", columns)
-        days = latest.select("registered_date").distinct()
+                                "registered_date", f"{checkpoint}/_staging", columns, days)
         touched = stored.join(days, "registered_date", "left_semi")
         confirmed = F.col("confirmed_order") == 1
         daily = touched.groupBy("country_code", "registered_date").agg(
@@ -132,8 +145,8 @@ def stream_daily_country_gmv(versions: DataFrame, table: str, checkpoint: str) -
             F.coalesce(F.sum(F.when(confirmed, F.col("total_amount"))),
                        F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("confirmed_value"))
         replace_by_key(spark, daily_path, days, daily, ["registered_date"], "registered_date",
-                       f"{checkpoint}/_staging")
-    return _run(versions.writeStream.foreachBatch(upsert), checkpoint)
+                       f"{checkpoint}/_staging", days=days)
+    return _run(newest_versions(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def daily_country_gmv(spark: SparkSession, table: str) -> DataFrame:

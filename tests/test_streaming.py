@@ -42,6 +42,26 @@ def test_daily_value_applies_a_later_cancellation_after_restart(spark, scratch):
     assert jobs.daily_country_gmv(spark, f"{root}/out").count() == 0
 
 
+def test_older_version_arriving_later_changes_nothing_and_a_moved_order_leaves_its_day(spark, scratch):
+    root = f"{scratch}/stream-moved"
+    t = dt.datetime
+    moved = _version(1, t(2025, 7, 3), amount="7.00", registered=t(2025, 7, 2, 9))
+    # Made-up arrivals: order 1 moves to another day, then its first version arrives again; order 2 stays.
+    first = _version(1, t(2025, 7, 1, 11))
+    for name, rows in (("a", [first, _version(2, t(2025, 7, 1, 12), amount="5.00")]), ("b", [moved]), ("c", [first])):
+        _arrive(spark, f"{root}/in/{name}", rows)
+        source = lambda: jobs.order_versions(spark, f"{root}/in/*")
+        jobs.stream_order_lines(source(), f"{root}/lines", f"{root}/cp-lines")
+        jobs.stream_daily_country_gmv(source(), f"{root}/gmv", f"{root}/cp-gmv")
+        jobs.stream_latest_orders(source(), f"{root}/latest", f"{root}/cp-latest")
+    lines = {(r.order_id, r.registered_date): r.total for r in spark.read.parquet(f"{root}/lines").collect()}
+    assert lines == {(1, dt.date(2025, 7, 2)): Decimal("7.00"), (2, dt.date(2025, 7, 1)): Decimal("5.00")}
+    daily = {r.registered_date: (r.confirmed_orders, r.confirmed_value) for r in jobs.daily_country_gmv(spark, f"{root}/gmv").collect()}
+    assert daily == {dt.date(2025, 7, 1): (1, Decimal("5.00")), dt.date(2025, 7, 2): (1, Decimal("7.00"))}
+    latest = {(r.order_id, r.registered_date, r.versions) for r in spark.read.parquet(f"{root}/latest").collect()}
+    assert latest == {(1, dt.date(2025, 7, 2), 2), (2, dt.date(2025, 7, 1), 1)}
+
+
 def test_hourly_orders_count_first_arrivals_within_48_hours(spark, scratch):
     root = f"{scratch}/stream-hourly"
     t = dt.datetime
