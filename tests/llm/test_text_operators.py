@@ -150,6 +150,28 @@ def test_near_vectors_against_all_pairs(spark):
     assert got == {**{k: (int(linked[k].sum()) - 1, int(roots[k])) for k in range(len(x))}, **{k: (0, k) for k, _ in odd}}
 
 
+def made_up_pairs(n: int, dimensions: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    draw = np.random.default_rng(4)
+    a, b = (cap_filters._units(draw.normal(size=(n, dimensions))) for _ in range(2))
+    return a, cosine * a + np.sqrt(1 - cosine**2) * cap_filters._units(b - (a * b).sum(1, keepdims=True) * a)
+
+
+@pytest.mark.parametrize("rows", [100_000, 10_000_000])
+def test_vector_filters_miss_few_pairs_at_any_size(rows):
+    caps = cap_filters.caps_for(rows, 64, 0.9)
+    codes = cap_filters.code_words(64, caps)
+    a, b = (cap_filters.exceeded_filters(x, codes, caps) for x in made_up_pairs(10_000, 64, 0.9))
+    assert sum(not set(f) & set(g) for f, g in zip(a, b)) <= 5
+
+
+def test_filtered_vectors_against_all_pairs(spark):
+    x = np.concatenate([*made_up_pairs(700, 24, 0.91), np.eye(24), np.eye(24) + np.eye(24, k=1) * 0.4]).astype(np.float32)
+    got = {r.vec_id: r.n_links for r in cap_filters.near_vectors(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"), block_rows=100).collect()}
+    x = cap_filters._units(x)
+    assert got == dict(enumerate((x @ x.T >= 0.9).sum(1) - 1))
+
+
 def test_backoff_scores_against_counts(docs):
     texts = {r.doc_id: (r.text or "").split() for r in docs.collect()}
     pairs, single = Counter(), Counter()
