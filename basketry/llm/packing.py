@@ -24,14 +24,18 @@ from basketry.llm.staging import stage
 #: how the byte-level vocabulary splits a text before merging bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: stands for one token wherever a text contains it
+END_OF_TEXT = "<|endoftext|>"
+
 
 def load_tokenizer(path: str):
-    """Byte-level tokenizer from a file with one base64 token and its rank a line."""
+    """Byte-level tokenizer from a file with one base64 token and its rank a line; the end-of-text marker follows the last rank."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 def _widest_pair(counts: np.ndarray, room: int) -> tuple[int, int]:
@@ -84,7 +88,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_token:
         for pdf in batches:
             rows = []
             for doc, text in zip(pdf.doc_id, pdf.text):
-                ids = np.array([*tokenizer.encode_ordinary(text), end_token], "<u4")
+                ids = np.array([*tokenizer.encode(text, allowed_special="all"), end_token], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     raw = ids[a:b].tobytes()

@@ -203,6 +203,17 @@ def test_packing_keeps_every_token(docs):
         assert [t for _, ids in own for t in ids] == [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0]
 
 
+def test_end_of_text_marker_is_one_token(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made-up texts with the marker in odd places
+    texts = ["end <|endoftext|> start", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n b", "<|endoftext| >", "x  <|endoftext|>  y"]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), keep_ids=True).collect()
+    assert {r.doc_id: r.ids for r in rows} == {
+        i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_best_two_fit_replaces_the_smallest():
     counts = np.bincount([6, 3, 2, 2], minlength=11)
     assert packing.plan_bins(counts, 10)[0] == (1, [6, 2, 2])
