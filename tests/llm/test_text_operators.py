@@ -188,6 +188,32 @@ def test_backoff_scores_against_counts(docs):
         assert row.log_score == pytest.approx(want) and row.n_words == len(words)
 
 
+def test_a_pair_that_fills_the_corpus_is_dealt_to_many_shards(spark):
+    texts = {i: "same line " * 60 + f"word{i} word{i % 7}" for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    common = backoff_scores.frequent_parts(docs, 0.02)
+    dealt = backoff_scores.dealt_pairs(docs, common, 20).groupBy("shard").agg(F.sum(F.octet_length("first")).alias("n"))
+    sizes = [r.n for r in dealt.collect()]
+    assert len(sizes) == 20 and max(sizes) < 4 * sum(sizes) / 20 and sum(sizes) < 300 * 60
+
+    pairs, single = Counter(), Counter()
+    split = {i: t.split() for i, t in texts.items()}
+    split[None] = split.pop(0) + split.pop(1)  # rows without an id are one document, and no pair spans two rows
+    inside = {i: [(a, b) for a, b in zip(w, w[1:])] for i, w in split.items()}
+    inside[None].remove(("word0", "same"))
+    for i in split:
+        pairs.update(inside[i])
+        single.update(split[i])
+    total = sum(single.values())
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") > 1, F.col("doc_id")))
+    for row in backoff_scores.backoff_scores(odd, shard_words=2000, frequent=0.02).collect():
+        own, want = Counter(inside[row.doc_id]), (2 if row.doc_id is None else 1) * log(0.4 * single["same"] / total)
+        for a, b in inside[row.doc_id]:
+            others = pairs[a, b] - own[a, b]
+            want += log(others / single[a]) if others else log(0.4 * single[b] / total)
+        assert row.log_score == pytest.approx(want)
+
+
 def test_packing_keeps_every_token(docs):
     from tokenizers import Tokenizer
 
