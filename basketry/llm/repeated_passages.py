@@ -8,6 +8,10 @@ byte for byte is settled by its hash, which also keeps very common passages
 small. The other stretches whose anchor occurs more than once go, as text, to
 the shard's suffix array, where neighbours with common prefixes of ``length``
 bytes or more show what occurs earlier.
+
+A phrase that stands in many documents with different text around it can be the
+anchor of more stretches than a shard should hold. Such anchors are dealt by
+their stretches' hashes, and their strings are compared one by one, by hash.
 """
 
 from __future__ import annotations
@@ -84,14 +88,24 @@ def stretches(raw: np.ndarray, how: Passages) -> tuple[np.ndarray, np.ndarray, n
     return start, strings, grams[anchor[start]], hashes.of(start, start + strings + how.length - 1)
 
 
-def _settle(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Of one shard's stretches, those with something earlier: ``seen`` whole, or to be compared as text."""
+def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether each value stands in a sorted table."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
+def _settle(pdf: pd.DataFrame, crowded: np.ndarray) -> pd.DataFrame:
+    """Of one shard's stretches, those with something earlier: ``seen`` whole, or to be compared as text.
+
+    Other stretches of ``crowded`` anchors lie in other shards, so all of these are compared.
+    """
     order = np.lexsort((pdf.start, pdf.doc_id, pdf.content, pdf.anchor))
     anchor, content, seen = pdf.anchor.to_numpy()[order], pdf.content.to_numpy()[order], pdf.seen.to_numpy()[order]
     again = np.append(False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])) | seen
     new_anchor = np.flatnonzero(np.diff(anchor, prepend=anchor[:1] - 1))
     different = np.add.reduceat((~again).astype(int), new_anchor) if len(anchor) else np.zeros(0, int)
-    compare = ~again & (np.repeat(different, np.diff(np.append(new_anchor, len(anchor)))) > 1)
+    compare = ~again & (np.repeat(different, np.diff(np.append(new_anchor, len(anchor)))) > 1) | ~again & _among(anchor, crowded)
     chosen = order[again | compare]
     return pdf.iloc[chosen][["doc_id", "start", "strings", "anchor"]].assign(seen=again[again | compare])
 
@@ -115,6 +129,67 @@ def earlier_strings(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(again[s:s + n]) for s, n in zip(starts, sizes)]
 
 
+def crowded_anchors(docs: DataFrame, how: Passages) -> np.ndarray:
+    """Sorted hashes of anchors with more stretches than a shard should hold, and of some with half as many.
+
+    A sample of documents shows them: about 100 of its stretches have an anchor that would fill a shard.
+    """
+    share = min(1.0, 100 / how.shard_rows)
+
+    def anchors(batches):
+        for pdf in batches:
+            found = [stretches(np.frombuffer(t.encode("utf-8", "replace"), np.uint8), how)[2] for t in pdf.text]
+            anchor, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64), return_counts=True)
+            yield pd.DataFrame({"anchor": anchor, "n": n})
+
+    found = (docs.sample(share, 7) if share < 1 else docs).select("text").mapInPandas(anchors, "anchor long, n long")
+    return np.array(sorted(r["anchor"] for r in found.groupBy("anchor").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= share * how.shard_rows / 2).collect()), np.int64)
+
+
+def deal_pieces(pieces: DataFrame, how: Passages) -> tuple[DataFrame, DataFrame | None]:
+    """Pieces to be compared as text, with their ``shard``, and those whose anchor has too much text for one."""
+    size = F.sum(F.col("strings") + F.lit(how.length - 1))
+    by_anchor = pieces.groupBy("anchor").agg(size.alias("n"))
+    amount = pieces.agg(size).first()[0] or 0
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + int(amount / how.shard_bytes)))
+    large = [r["anchor"] for r in by_anchor.where(F.col("n") > how.shard_bytes).collect()] if amount > how.shard_bytes else []
+    if not large:
+        return pieces.withColumn("shard", shard), None
+    return pieces.where(~F.col("anchor").isin(large)).withColumn("shard", shard), pieces.where(F.col("anchor").isin(large))
+
+
+def earlier_by_hash(pieces: DataFrame, how: Passages) -> DataFrame:
+    """(doc_id, start, strings) of the strings in ``pieces`` that also start earlier, each string dealt by its own hash."""
+    shards = 1 + (pieces.agg(F.sum("strings")).first()[0] or 0) // how.shard_rows
+
+    def repeated(doc, start, content):
+        order = np.lexsort((start, doc, content))
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = content[order[1:]] == content[order[:-1]]
+        return again
+
+    def cut(batches):
+        for pdf in (batch[k:k + 2000] for batch in batches for k in range(0, len(batch), 2000)):
+            strings, sizes = pdf.strings.to_numpy(np.int64), np.array([len(b) for b in pdf.bytes])
+            inside = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+            at = np.repeat(np.cumsum(sizes) - sizes, strings) + inside
+            content = _Hashes(np.frombuffer(b"".join(pdf.bytes), np.uint8)).of(at, at + how.length)
+            doc, start = np.repeat(pdf.doc_id.to_numpy(np.int64), strings), np.repeat(pdf.start.to_numpy(np.int64), strings) + inside
+            seen = repeated(doc, start, content)  # a very common string leaves a batch once
+            shard = np.where(seen, doc.astype(np.uint64) * _MULTIPLIER >> np.uint64(20), content >> np.uint64(20)) % np.uint64(shards)
+            yield pd.DataFrame({"shard": shard.astype(np.int32), "doc_id": doc, "start": start, "content": content.view(np.int64), "seen": seen})
+
+    def settle(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf[pdf.seen | repeated(pdf.doc_id, pdf.start, pdf.content.to_numpy())].sort_values(["doc_id", "start"])
+        doc, start = pdf.doc_id.to_numpy(), pdf.start.to_numpy()
+        runs = np.flatnonzero((np.diff(doc, prepend=doc[:1] - 1) != 0) | (np.diff(start, prepend=-2) != 1))
+        return pd.DataFrame({"doc_id": doc[runs], "start": start[runs], "strings": np.diff(np.append(runs, len(doc)))})
+
+    dealt = pieces.select("doc_id", "start", "strings", "bytes").mapInPandas(cut, "shard int, doc_id long, start long, content long, seen boolean")
+    return dealt.groupBy("shard").applyInPandas(settle, _STRETCH)
+
+
 def repeated_ranges(docs: DataFrame, how: Passages = Passages()) -> DataFrame:
     """(doc_id, ranges) of the bytes covered by strings that also start earlier in the corpus.
 
@@ -126,6 +201,7 @@ def repeated_ranges(docs: DataFrame, how: Passages = Passages()) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + int(size / (how.length - how.gram) * 2 / how.shard_rows)
+    crowded = crowded_anchors(docs, how) if shards > 1 else np.zeros(0, np.int64)
 
     def cut(batches):
         for pdf in batches:
@@ -139,12 +215,13 @@ def repeated_ranges(docs: DataFrame, how: Passages = Passages()) -> DataFrame:
             order = np.lexsort((start, ids, content, anchor))
             again = np.zeros(len(ids), bool)
             again[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
-            shard = np.where(again, ids.astype(np.uint64) * _MULTIPLIER >> np.uint64(20), anchor >> np.uint64(20)) % np.uint64(shards)
+            meet = np.where(_among(anchor.view(np.int64), crowded), content, anchor)
+            shard = np.where(again, ids.astype(np.uint64) * _MULTIPLIER >> np.uint64(20), meet >> np.uint64(20)) % np.uint64(shards)
             yield pd.DataFrame({"shard": shard.astype(np.int32), "doc_id": ids, "start": start, "strings": strings,
                                 "anchor": anchor.view(np.int64), "content": content.view(np.int64), "seen": again})
 
     cut_up = docs.mapInPandas(cut, f"shard int, {_STRETCH}, anchor long, content long, seen boolean")
-    settled = stage(cut_up.groupBy("shard").applyInPandas(_settle, f"{_STRETCH}, anchor long, seen boolean"), "stretches")
+    settled = stage(cut_up.groupBy("shard").applyInPandas(lambda pdf: _settle(pdf, crowded), f"{_STRETCH}, anchor long, seen boolean"), "stretches")
 
     wanted = settled.where("not seen").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("parts"))
 
@@ -158,7 +235,7 @@ def repeated_ranges(docs: DataFrame, how: Passages = Passages()) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "start", "strings", "anchor", "bytes"])
 
     pieces = stage(docs.join(wanted, "doc_id").mapInPandas(extract, f"{_STRETCH}, anchor long, bytes binary"), "pieces")
-    amount = pieces.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    as_text, by_hash = deal_pieces(pieces, how)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["doc_id", "start"], ignore_index=True)
@@ -169,8 +246,9 @@ def repeated_ranges(docs: DataFrame, how: Passages = Passages()) -> DataFrame:
                 rows += [(doc, start + at[b], n) for b, n in zip(breaks, np.diff(np.append(breaks, len(at))))]
         return pd.DataFrame(rows, columns=["doc_id", "start", "strings"])
 
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + int(amount / how.shard_bytes)))
-    partial = pieces.withColumn("shard", shard).groupBy("shard").applyInPandas(compare, _STRETCH)
+    partial = as_text.groupBy("shard").applyInPandas(compare, _STRETCH)
+    if by_hash is not None:
+        partial = partial.union(earlier_by_hash(by_hash, how))
     return (settled.where("seen").select("doc_id", "start", "strings").union(partial)
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("ranges")))
 

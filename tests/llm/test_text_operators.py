@@ -99,8 +99,7 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_arrays.suffix_array(text, 4).tolist() == order
 
 
-def test_repeated_passages_against_all_strings(docs):
-    how = repeated_passages.Passages(shard_rows=50, shard_bytes=3000)
+def check_passages(docs, how):
     got = {r.doc_id: r for r in repeated_passages.remove_repeats(docs, how).collect()}
     seen = set()
     for row in sorted(docs.collect()):
@@ -113,6 +112,21 @@ def test_repeated_passages_against_all_strings(docs):
         assert bytes(got[row.doc_id].kept) == bytes(np.frombuffer(raw, np.uint8)[~gone])
 
 
+def test_repeated_passages_against_all_strings(docs):
+    check_passages(docs, repeated_passages.Passages(shard_rows=50, shard_bytes=3000))
+
+
+def test_a_phrase_in_most_documents_does_not_fill_one_shard(spark):
+    how, phrase = repeated_passages.Passages(shard_rows=100, shard_bytes=5000), "all rights reserved by the authors of this made-up licence line, "
+    texts = [prose(i, 12) + phrase * (1 + i % 3) + prose(i // 2 * 2 + 900, 12) for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert len(repeated_passages.crowded_anchors(docs, how))
+    pieces = spark.createDataFrame([(i, 0, 10, i % 20 and 7, b"") for i in range(400)], "doc_id long, start long, strings int, anchor long, bytes binary")
+    as_text, by_hash = repeated_passages.deal_pieces(pieces, how)
+    assert as_text.groupBy("anchor").agg(F.sum("strings") + 99 * F.count("*")).first()[1] <= how.shard_bytes and by_hash.count() == 380
+    check_passages(docs, how)
+
+
 def test_near_duplicates_against_all_pairs(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_documents.near_duplicates(docs).collect()}
     sets = {}
