@@ -84,14 +84,14 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return x.astype(np.int64)
 
 
-def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame]:
+def plan_mix(docs: DataFrame, mix: Mix = Mix(), keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Rows of ``docs`` with their place in the mix, and the blocks taken.
 
     The first has (doc_id, source, size, source_size, target, source_no,
-    start), the second (source_no, block, pass, shard). Sources are ordered by
+    start) and ``keys``, the second (source_no, block, pass, shard). Sources are ordered by
     code point, NULL last; their number must suit one list on the driver.
     """
-    sized = stage(docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")), "sizes")
+    sized = stage(docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"), *keys), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["size"] for r in totals], np.int64)
@@ -101,7 +101,7 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame]:
     sources = spark.createDataFrame([(r["source"], k, int(r["size"]), float(t)) for k, (r, t) in enumerate(zip(totals, targets))],
                                     "_source string, source_no int, source_size long, target double")
     known = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = running_total(known, "source_no", ["doc_id", "size"], "size", "start", sum(r["n"] for r in totals))
+    placed = running_total(known, "source_no", ["doc_id", "size", *keys], "size", "start", sum(r["n"] for r in totals))
 
     have = -(-sizes // mix.block_words)
     taken = np.minimum(np.round(targets / np.maximum(sizes, 1) * have), mix.most * have).astype(np.int64)
@@ -125,11 +125,11 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame]:
     return placed, blocks
 
 
-def _pieces(placed: DataFrame, mix: Mix) -> DataFrame:
+def _pieces(placed: DataFrame, mix: Mix, keys: tuple[str, ...] = ()) -> DataFrame:
     """A row for each block that a document reaches into: its words ``from`` to ``to`` lie there."""
     size = mix.block_words
     return (placed.where("size > 0").select(
-        "doc_id", "source_no", "start", "size",
+        "doc_id", "source_no", "start", "size", *keys,
         F.explode(F.sequence(F.floor(F.col("start") / size), F.floor((F.col("start") + F.col("size") - 1) / size))).alias("block"))
         .withColumn("from", F.greatest(F.col("block") * size - F.col("start"), F.lit(0)))
         .withColumn("to", F.least((F.col("block") + 1) * size - F.col("start"), F.col("size"))))
@@ -155,13 +155,20 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     ``text`` holds the words taken in that pass, in their order and with the
     white space between them; a document taken whole keeps its text as it is.
-    Rows that agree in id, source and size are taken alike.
+    Ids may repeat or be missing: every row has its own place in the mix, and
+    rows that agree in all columns stand for one another.
     """
-    placed, blocks = plan_mix(docs, mix)
-    first = placed.groupBy("doc_id", "source_no", "size").agg(F.min("start").alias("start"))
-    ranges = (_pieces(first, mix).join(blocks, ["source_no", "block"]).groupBy("doc_id", "source_no", "size", "pass").agg(
-        F.collect_list(F.struct("from", "to")).alias("_ranges"), F.sum(F.col("to") - F.col("from")).alias("_words"))
-        .select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "_ranges", (F.col("_words") == F.col("size")).alias("_whole")))
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    placed, blocks = plan_mix(keyed, mix, ("_row",))
+    placed = stage(placed, "placed")
+    key = ["doc_id", "source", "_row"]
+    if not placed.groupBy(*key).count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(key)  # each copy's place in the mix gives its own rows
+    ranges = (_pieces(placed, mix, ("source", "_row")).join(blocks, ["source_no", "block"])
+              .groupBy(*key, "start", "size", "pass").agg(
+                  F.collect_list(F.struct("from", "to")).alias("_ranges"), F.sum(F.col("to") - F.col("from")).alias("_words"))
+              .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("_row").alias("_key"), "_ranges",
+                      (F.col("_words") == F.col("size")).alias("_whole")))
 
     def cut(texts: pd.Series, found: pd.Series, whole: pd.Series) -> pd.Series:
         out = []
@@ -178,6 +185,6 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
-    joined = docs.join(ranges, F.col("doc_id").eqNullSafe(F.col("_id")) & (size == F.col("_size")))
+    joined = keyed.join(ranges, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+                        & (F.col("_row") == F.col("_key")))
     return joined.withColumn("text", F.pandas_udf(cut, "string")("text", "_ranges", "_whole")).select(*docs.columns)

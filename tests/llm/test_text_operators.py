@@ -271,6 +271,17 @@ def test_mix_meets_targets(docs):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
+def test_mix_of_rows_without_unique_ids(spark):
+    # made-up rows of equal length: most without an id, one id in three sources, and exact copies
+    rows = [(7 if i % 4 == 0 else None, prose(i // 4, 50), "en", "abc"[i % 3], 0) for i in range(120)]
+    rows += rows[:30]
+    got = Counter()
+    for row in mixing.mixed_documents(spark.createDataFrame(rows, DOCS)).collect():
+        got[row.source] += len(row.text.split())
+    for source, weight in zip("abc", (1, 2, 3)):
+        assert abs(got[source] - 50 * len(rows) * weight / 6) <= 64
+
+
 def test_permutation_takes_every_index_once():
     for n in (1, 2, 7, 100, 1000):
         x = mixing.permuted(np.arange(n), np.full(n, n), np.full(n, 5))
