@@ -15,7 +15,9 @@ from basketry.llm.personal_data import find_personal_data
 from basketry.llm.quality_density import quality_by_density
 from basketry.llm.quality_rules import apply_quality_rules, train_quality_ngrams
 from basketry.llm.repeated_passages import remove_repeats
+from basketry.llm.source_divergence import source_divergence
 from basketry.llm.toxicity import toxicity_scores
+from basketry.llm.whitening import whitened_components
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the word pairs of all other documents predict each document."""
     return backoff_scores(_read(spark, tables_dir, "documents"))
+
+
+def source_vocabulary_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sources of a language use other words than the rest, and which words those are."""
+    return source_divergence(_read(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight directions in which vectors differ most, each scaled to variance one."""
+    return whitened_components(_read(spark, tables_dir, "embeddings"))
