@@ -155,20 +155,23 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     ``text`` holds the words taken in that pass, in their order and with the
     white space between them; a document taken whole keeps its text as it is.
-    Ids may repeat or be missing: every row has its own place in the mix, and
-    rows that agree in all columns stand for one another.
+    NULL texts and texts without words are never taken. Ids may repeat or be
+    missing: every row has its own place in the mix, and rows that agree in all
+    columns stand for one another. Other columns may have any name and type.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    placed, blocks = plan_mix(keyed, mix, ("_row",))
+    # maps cannot be hashed or compared, their JSON text can
+    plain = [F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in docs.dtypes]
+    keyed = docs.select(F.xxhash64(*plain).alias("_row"), F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("_doc"))
+    placed, blocks = plan_mix(keyed.select("_doc.doc_id", "_doc.source", "_doc.text", "_row"), mix, ("_row",))
     placed = stage(placed, "placed")
     key = ["doc_id", "source", "_row"]
     if not placed.groupBy(*key).count().where("count > 1").isEmpty():
-        keyed = keyed.dropDuplicates(key)  # each copy's place in the mix gives its own rows
-    ranges = (_pieces(placed, mix, ("source", "_row")).join(blocks, ["source_no", "block"])
+        keyed = keyed.dropDuplicates(["_row", "_id"])  # each copy's place in the mix gives its own rows
+    # both sides grow with the corpus, though blocks are listed from a few draws: merge them, never broadcast one
+    ranges = (_pieces(placed, mix, ("source", "_row")).join(stage(blocks, "blocks").hint("merge"), ["source_no", "block"])
               .groupBy(*key, "start", "size", "pass").agg(
                   F.collect_list(F.struct("from", "to")).alias("_ranges"), F.sum(F.col("to") - F.col("from")).alias("_words"))
-              .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("_row").alias("_key"), "_ranges",
-                      (F.col("_words") == F.col("size")).alias("_whole")))
+              .select(F.col("_row").alias("_key"), F.col("doc_id").alias("_from"), "_ranges", (F.col("_words") == F.col("size")).alias("_whole")))
 
     def cut(texts: pd.Series, found: pd.Series, whole: pd.Series) -> pd.Series:
         out = []
@@ -185,6 +188,6 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = keyed.join(ranges, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-                        & (F.col("_row") == F.col("_key")))
-    return joined.withColumn("text", F.pandas_udf(cut, "string")("text", "_ranges", "_whole")).select(*docs.columns)
+    joined = keyed.join(ranges.hint("merge"), (F.col("_row") == F.col("_key")) & F.col("_id").eqNullSafe(F.col("_from")))
+    text = F.pandas_udf(cut, "string")("_doc.text", "_ranges", "_whole")
+    return joined.select(*[(text if c == "text" else F.col("_doc").getField(c)).alias(c) for c in docs.columns])

@@ -31,10 +31,10 @@ class Sketching:
 
     words: int = 5
     percent: int = 80
-    bands: int = 24
-    rows: int = 4
+    bands: int = 48
+    rows: int = 8
     base: float = 1.02
-    doubt: float = 14.0  # a pair is dropped unverified if the data are e^-doubt times less likely at the threshold
+    doubt: float = 8.0  # a pair is dropped unverified if the data are e^-doubt times less likely at the threshold
 
     @property
     def registers(self) -> int:
@@ -66,13 +66,12 @@ def shingle_set(text: str, length: int) -> np.ndarray:
 def sketch(hashes: np.ndarray, how: Sketching) -> np.ndarray:
     """Registers of a set of 64-bit hashes: how many steps its smallest exponential value lies below 1."""
     draw = np.random.default_rng(20_011)
-    factors = draw.integers(0, 2**63, how.registers, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    shifts = draw.integers(0, 2**63, how.registers, dtype=np.uint64)
-    least = np.full(how.registers, 2**64 - 1, np.uint64)
-    for start in range(0, len(hashes), 4096):
-        part = hashes[None, start:start + 4096] * factors[:, None] + shifts[:, None]
-        np.minimum(least, part.min(1), out=least)
-    exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64 * (1 - 1e-15))
+    factors = draw.integers(0, 2**31, how.registers, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
+    shifts = draw.integers(0, 2**32, how.registers, dtype=np.uint32)[:, None]
+    least, short = np.full(how.registers, 2**32 - 1, np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(short), 512):  # small enough for a processor's cache
+        np.minimum(least, (short[None, start:start + 512] * factors + shifts).min(1), out=least)
+    exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**32)
     return np.clip(np.floor(1 - np.log(exponential) / np.log(how.base)), 0, 65_535).astype(np.uint16)
 
 
@@ -117,29 +116,22 @@ def document_sketches(docs: DataFrame, how: Sketching) -> DataFrame:
             .groupBy("doc_id").agg(F.min("s").alias("s")).select("doc_id", "s.*"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, how: Sketching) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sketches allow the threshold."""
-    def judge(ra: pd.Series, rb: pd.Series, na: pd.Series, nb: pd.Series) -> pd.Series:
-        x = np.frombuffer(b"".join(ra), np.uint16).reshape(-1, how.registers)
-        y = np.frombuffer(b"".join(rb), np.uint16).reshape(-1, how.registers)
-        return pd.Series(could_be_similar((x > y).sum(1), (x < y).sum(1), na.to_numpy(), nb.to_numpy(), how))
+def _few(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``ids`` marked for broadcast if they are at most ``most`` rows."""
+    return F.broadcast(ids) if ids.count() <= most else ids
 
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("registers").alias(f"r{c}"), F.col("n_shingles").alias(f"n{c}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.pandas_udf(judge, "boolean")("ra", "rb", "na", "nb")).select("a", "b"))
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, how: Sketching) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets reach the threshold."""
-    pairs = stage(pairs, "pairs")
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
+def _full_sets(docs: DataFrame, ids: DataFrame, how: Sketching) -> DataFrame:
+    """(id, hashes): the whole shingle sets of the documents named in ``ids``."""
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, how.words).tobytes() for t in texts], dtype=object)
 
-    full = stage(docs.join(named, "doc_id", "left_semi").select(
-        "doc_id", F.pandas_udf(encode, "binary")(F.coalesce("text", F.lit(""))).alias("hashes")), "shingles")
+    named = docs.select(F.col("doc_id").alias("id"), "text").join(_few(ids), "id", "left_semi")
+    return stage(named.select("id", F.pandas_udf(encode, "binary")(F.coalesce("text", F.lit(""))).alias("hashes")), "shingles")
 
+
+def _verified(pairs: DataFrame, full: DataFrame, how: Sketching) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets reach the threshold."""
     def similar(xs: pd.Series, ys: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(xs, ys):
@@ -149,9 +141,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, how: Sketching) -> DataFrame:
             out.append(100 * common >= how.percent * (len(both) - common))
         return pd.Series(out, dtype=bool)
 
-    side = lambda c: full.select(F.col("doc_id").alias(c), F.col("hashes").alias(f"h{c}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.pandas_udf(similar, "boolean")("ha", "hb")).select("a", "b").distinct())
+    side = lambda c: full.select(F.col("id").alias(c), F.col("hashes").alias(f"h{c}"))
+    found = (stage(pairs, "pairs").join(side("a"), "a").join(side("b"), "b")
+             .where(F.pandas_udf(similar, "boolean")("ha", "hb")).select("a", "b").distinct())
+    return stage(found, "verified")
 
 
 def _across(members: DataFrame, how: Sketching, nearest_only: bool) -> DataFrame:
@@ -225,10 +218,11 @@ def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
     Documents without an id cannot be told apart: they form one row with a NULL
     component, kept. Equal sets count once, however many documents share them.
 
-    A band first proposes only its smallest member as partner of all others, so
-    a group of copies costs as many pairs as it has members. Where members of
-    a band still lie in different components, each is compared with those of
-    the other components, first with its nearest ones, then with all.
+    Every set is first held against one other only: of the smallest members of
+    its bands, the one it shares most bands with. So a group of copies costs as
+    many pairs as it has members. Where members of a band still lie in different
+    components, each is compared with those of the other components, first with
+    its nearest ones, then with all.
     """
     sketches = stage(document_sketches(docs, how), "sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
@@ -241,13 +235,15 @@ def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
     banded = sets.select("id", F.explode(keys).alias("key"))
     smallest = banded.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stage(banded.join(smallest, "key"), "shared")
-    links = stage(_verified(_compared(shared.where("id != a").select("a", F.col("id").alias("b")).distinct(), sets, how),
-                            docs, how), "verified")
+    full = _full_sets(docs, stage(shared.select("id").distinct(), "shared-ids"), how)
+    nearest = (shared.where("id != a").groupBy(F.col("id").alias("b"), "a").count()
+               .groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b"))
+    links = _verified(nearest, full, how)
     groups = connected_components(links)
     for nearest_only in (True, False):
         placed = sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        more = stage(_verified(_across(shared.select("key", "id").join(placed, "id"), how, nearest_only), docs, how), "verified")
+        more = _verified(_across(shared.select("key", "id").join(placed, "id"), how, nearest_only), full, how)
         if more.isEmpty():
             if nearest_only:
                 continue

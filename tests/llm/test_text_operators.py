@@ -127,6 +127,27 @@ def test_a_phrase_in_most_documents_does_not_fill_one_shard(spark):
     check_passages(docs, how)
 
 
+def test_large_group_of_similar_texts_against_all_pairs(spark):
+    """Made-up texts that differ from one base in up to a third of their words: many similar pairs, most without a link."""
+    draw, base, texts = random.Random(3), prose(77, 150).split(), []
+    for i in range(260):
+        words = list(base)
+        for k in draw.sample(range(150), draw.choice([2, 9, 14, 20, 30, 50]) if i else 0):
+            words[k] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{*zip(t.split(), t.split()[1:])} for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                x, y = sorted((component[i], component[j]))
+                component = [x if c == y else c for c in component]
+    assert len(set(component)) > 50
+    found = near_documents.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4),
+                                           near_documents.Sketching(words=2)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+
+
 def test_near_duplicates_against_all_pairs(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_documents.near_duplicates(docs).collect()}
     sets = {}
@@ -282,6 +303,15 @@ def test_mix_of_rows_without_unique_ids(spark):
         assert abs(got[source] - 50 * len(rows) * weight / 6) <= 64
 
 
+def test_mix_keeps_any_other_column(spark):
+    # made-up rows with a map column and names like those of working columns
+    rows = [(i, prose(i, 20), "s", {"k": i}, i, "x") for i in range(30)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(
+        rows, "doc_id int, text string, source string, tags map<string,int>, _source int, _row string")).collect()
+    assert sum(len(r.text.split()) for r in mixed) == 600
+    assert all(r.tags == {"k": r.doc_id} and r["_source"] == r.doc_id and r["_row"] == "x" for r in mixed)
+
+
 def test_permutation_takes_every_index_once():
     for n in (1, 2, 7, 100, 1000):
         x = mixing.permuted(np.arange(n), np.full(n, n), np.full(n, 5))
