@@ -130,16 +130,16 @@ def _full_sets(docs: DataFrame, ids: DataFrame, how: Sketching) -> DataFrame:
     return stage(named.select("id", F.pandas_udf(encode, "binary")(F.coalesce("text", F.lit(""))).alias("hashes")), "shingles")
 
 
+def _similar(x: np.ndarray, y: np.ndarray, how: Sketching) -> bool:
+    both = np.sort(np.concatenate([x, y]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= how.percent * (len(both) - common)
+
+
 def _verified(pairs: DataFrame, full: DataFrame, how: Sketching) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets reach the threshold."""
     def similar(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(xs, ys):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.sort(np.concatenate([x, y]))
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= how.percent * (len(both) - common))
-        return pd.Series(out, dtype=bool)
+        return pd.Series([_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), how) for x, y in zip(xs, ys)], dtype=bool)
 
     side = lambda c: full.select(F.col("id").alias(c), F.col("hashes").alias(f"h{c}"))
     found = (stage(pairs, "pairs").join(side("a"), "a").join(side("b"), "b")
@@ -147,66 +147,102 @@ def _verified(pairs: DataFrame, full: DataFrame, how: Sketching) -> DataFrame:
     return stage(found, "verified")
 
 
-def _across(members: DataFrame, how: Sketching, nearest_only: bool) -> DataFrame:
-    """Pairs (a, b) of different components that share a band and may be similar.
-
-    ``members`` has (key, id, component, n_shingles, registers). With
-    ``nearest_only`` every set names just the most similar one of each block
-    it meets; otherwise all pairs come back.
+def _candidates(pdf: pd.DataFrame, how: Sketching):
+    """Places (i, j) in ``pdf`` of the pairs of a piece whose components differ and whose sketches allow a link; third, in how many registers each differs."""
+    edges = np.flatnonzero((pdf[["key", "left", "right"]].diff() != 0).any(axis=1).to_numpy())
+    registers = np.frombuffer(b"".join(pdf.registers), np.uint16).reshape(-1, how.registers)
+    components, sizes, block = (pdf[c].to_numpy() for c in ("component", "n_shingles", "block"))
+    left, right = pdf.left.to_numpy(), pdf.right.to_numpy()
+
+    def pairs():
+        for start, end in zip(edges, [*edges[1:], len(pdf)]):
+            if left[start] == right[start]:
+                i, j = np.triu_indices(end - start, 1)
+                yield i + start, j + start
+            else:
+                rows = np.arange(start, end)
+                i, j = rows[block[rows] == left[start]], rows[block[rows] == right[start]]
+                yield np.repeat(i, len(j)), np.tile(j, len(i))
+
+    def judge(i: np.ndarray, j: np.ndarray):
+        fits = (components[i] != components[j]) & (
+            100 * np.minimum(sizes[i], sizes[j]) >= how.percent * np.maximum(sizes[i], sizes[j]))
+        i, j = i[fits], j[fits]
+        above = np.concatenate([(registers[i[k:k + 65536]] > registers[j[k:k + 65536]]).sum(1) for k in range(0, len(i) + 1, 65536)])
+        below = np.concatenate([(registers[i[k:k + 65536]] < registers[j[k:k + 65536]]).sum(1) for k in range(0, len(i) + 1, 65536)])
+        fits = could_be_similar(above, below, sizes[i], sizes[j], how)
+        return i[fits], j[fits], (above + below)[fits]
+
+    waiting, count = [], 0
+    for i, j in pairs():
+        waiting.append((i, j))
+        count += len(i)
+        if count > 500_000:
+            yield judge(*map(np.concatenate, zip(*waiting)))
+            waiting, count = [], 0
+    if waiting:
+        yield judge(*map(np.concatenate, zip(*waiting)))
+
+
+def _compared(members: DataFrame, work, schema: str) -> DataFrame:
+    """What ``work`` makes of the members of every band, laid out so that any two of different components meet.
+
+    ``members`` has (key, id, component, n_shingles, registers), maybe more.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n_members"), F.min("component").alias("x"),
                                        F.max("component").alias("y")).where("x != y")
     sizes = stage(sizes.select("key", "n_members"), "bands")
     total = sizes.agg(F.sum("n_members")).first()[0] or 0
-    laid = block_pairs(members, sizes, "key", "id", 1024, 8192, total)
-
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["key", "left", "right"], kind="stable", ignore_index=True)
-        edges = np.flatnonzero((pdf[["key", "left", "right"]].diff() != 0).any(axis=1).to_numpy())
-        registers = np.frombuffer(b"".join(pdf.registers), np.uint16).reshape(-1, how.registers)
-        ids, components, sizes, block = (pdf[c].to_numpy() for c in ("id", "component", "n_shingles", "block"))
-        left, right = pdf.left.to_numpy(), pdf.right.to_numpy()
-        found = [np.zeros((0, 2), np.int64)]
-
-        def pairs():
-            for start, end in zip(edges, [*edges[1:], len(pdf)]):
-                if left[start] == right[start]:
-                    i, j = np.triu_indices(end - start, 1)
-                    yield i + start, j + start
-                else:
-                    rows = np.arange(start, end)
-                    i, j = rows[block[rows] == left[start]], rows[block[rows] == right[start]]
-                    yield np.repeat(i, len(j)), np.tile(j, len(i))
-
-        def judge(i: np.ndarray, j: np.ndarray) -> None:
-            fits = (components[i] != components[j]) & (
-                100 * np.minimum(sizes[i], sizes[j]) >= how.percent * np.maximum(sizes[i], sizes[j]))
-            i, j = i[fits], j[fits]
-            above = np.concatenate([(registers[i[k:k + 65536]] > registers[j[k:k + 65536]]).sum(1) for k in range(0, len(i) + 1, 65536)])
-            below = np.concatenate([(registers[i[k:k + 65536]] < registers[j[k:k + 65536]]).sum(1) for k in range(0, len(i) + 1, 65536)])
-            fits = could_be_similar(above, below, sizes[i], sizes[j], how)
-            i, j, apart = i[fits], j[fits], (above + below)[fits]
-            if nearest_only:  # keep for every row of a piece the partner with most equal registers
-                best = []
-                for own in (i, j):
-                    order = np.lexsort((apart, own))
-                    best.append(order[np.diff(own[order], prepend=-1) != 0])
-                chosen = np.unique(np.concatenate(best))
-                i, j = i[chosen], j[chosen]
-            found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])], 1))
-
-        waiting, count = [], 0
-        for i, j in pairs():
-            waiting.append((i, j))
-            count += len(i)
-            if count > 500_000:
-                judge(*map(np.concatenate, zip(*waiting)))
-                waiting, count = [], 0
-        if waiting:
-            judge(*map(np.concatenate, zip(*waiting)))
+    ordered = lambda pdf: work(pdf.sort_values(["key", "left", "right"], kind="stable", ignore_index=True))
+    return block_pairs(members, sizes, "key", "id", 1024, 8192, total).groupBy("task").applyInPandas(ordered, schema).distinct()
+
+
+def _nearest_pairs(members: DataFrame, how: Sketching) -> DataFrame:
+    """The most similar pair (a, b) of each component in each block of a band."""
+    def nearest(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, components, found = pdf.id.to_numpy(), pdf.component.to_numpy(), [np.zeros((0, 2), np.int64)]
+        for i, j, apart in _candidates(pdf, how):
+            for own in (components[i], components[j]):
+                order = np.lexsort((apart, own))
+                best = order[np.diff(own[order], prepend=-1) != 0]
+                found.append(np.stack([np.minimum(ids[i], ids[j])[best], np.maximum(ids[i], ids[j])[best]], 1))
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
-    return laid.groupBy("task").applyInPandas(compare, "a long, b long").distinct()
+    return _compared(members, nearest, "a long, b long")
+
+
+def _remaining_links(members: DataFrame, full: DataFrame, how: Sketching) -> DataFrame:
+    """Links (a, b) that join all components which any pair in a common band links.
+
+    Members with a possible partner are found by their sketches; only those are
+    compared by their full sets, which each block gets once. Of links between
+    the same components one is enough.
+    """
+    def with_partner(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = np.unique(np.concatenate([np.zeros(0, np.int64), *[x for i, j, _ in _candidates(pdf, how) for x in (i, j)]]))
+        return pdf.loc[rows, ["key", "id"]]
+
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(h, np.uint64) for h in pdf.hashes]
+        ids, components, found = pdf.id.to_numpy(), pdf.component.to_numpy(), []
+        above: dict[int, int] = {}
+
+        def top(c: int) -> int:
+            while c in above:
+                c = above[c]
+            return c
+
+        for i, j, apart in _candidates(pdf, how):
+            for k in np.argsort(apart, kind="stable"):
+                x, y = i[k], j[k]
+                one, other = top(components[x]), top(components[y])
+                if one != other and _similar(sets[x], sets[y], how):
+                    above[one] = other
+                    found.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    some = stage(_compared(members, with_partner, "key long, id long"), "possible")
+    return stage(_compared(members.join(some, ["key", "id"]).join(full, "id"), link, "a long, b long"), "verified")
 
 
 def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
@@ -221,8 +257,8 @@ def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
     Every set is first held against one other only: of the smallest members of
     its bands, the one it shares most bands with. So a group of copies costs as
     many pairs as it has members. Where members of a band still lie in different
-    components, each is compared with those of the other components, first with
-    its nearest ones, then with all.
+    components, the most similar of them are compared next, and then all that
+    could still be linked.
     """
     sketches = stage(document_sketches(docs, how), "sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
@@ -240,16 +276,14 @@ def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
                .groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b"))
     links = _verified(nearest, full, how)
     groups = connected_components(links)
-    for nearest_only in (True, False):
+    for finish in (False, True):
         placed = sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        more = _verified(_across(shared.select("key", "id").join(placed, "id"), how, nearest_only), full, how)
-        if more.isEmpty():
-            if nearest_only:
-                continue
-            break
-        links = links.union(more)
-        groups = connected_components(links)
+        placed = shared.select("key", "id").join(placed, "id")
+        more = _remaining_links(placed, full, how) if finish else _verified(_nearest_pairs(placed, how), full, how)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
     component = (members.join(groups, F.col("id") == F.col("node"), "left")
                  .select("doc_id", F.coalesce("component", "id").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles").join(component, "doc_id", "left")
