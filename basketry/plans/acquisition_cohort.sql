@@ -7,17 +7,13 @@ WITH acq_first AS (
   ) WHERE rk = 1
 ),
 pv AS (
-  SELECT DISTINCT partner_id,
+  SELECT DISTINCT partner_id, business_type.business_type_description, partner_name, franchise.franchise_name,
     CASE WHEN business_type.business_type_description = 'Restaurant' THEN 'FOOD'
          WHEN business_type.business_type_description IN ('Courier', 'Courier Business') THEN 'Courier'
          WHEN coalesce(regexp_matches(lower(partner_name), 'ownmart|omt'), false) THEN 'DMart'
          WHEN is_aaa THEN 'AAA' ELSE 'Local Store' END AS vendor_type
   FROM partners
-),
-acq AS (
-  SELECT DISTINCT a.user_id, a.cust_id, a.registered_date_partition AS first_order_date, a.order_id AS first_order_id,
-    a.qc_trial, a.acq, a.business, pv.vendor_type
-  FROM acq_first a LEFT JOIN pv ON a.partner_id = pv.partner_id
-),
-firsts AS (SELECT DISTINCT user_id, first_order_id, first_order_date FROM acq)
-SELECT * FROM acq
+)
+SELECT a.user_id, a.cust_id, a.registered_date_partition AS first_order_date, a.order_id AS first_order_id,
+  a.qc_trial, a.acq, a.business, pv.vendor_type
+FROM acq_first a LEFT JOIN pv ON a.partner_id = pv.partner_id

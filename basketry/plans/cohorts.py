@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions import rules
-from basketry.operators import categories, cohorts, customers, trials
+from basketry.operators import categories, cohorts, customers, subscriptions, trials
 from basketry.sources.tables import Tables
 
 WINDOW_START = dt.date(2025, 7, 1)
@@ -43,7 +43,7 @@ def listing_category_flags(spark: SparkSession, tables_dir: str, start: dt.date
 def acquisition_cohort(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
                        end: dt.date = WINDOW_END, pattern: str = rules.OWN_BRAND_PATTERN) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end, pattern)
+    return cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end, pattern, every_version=True)
 
 
 def acquisition_reorders(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
@@ -128,3 +128,25 @@ def marketing_voucher_orders(spark: SparkSession, tables_dir: str, start: dt.dat
     t = Tables(spark, tables_dir)
     firsts = t.customer_orders.where("acq").select("user_id", "order_id").distinct()
     return trials.with_voucher_flag(firsts, trials.marketing_vouchers(t.vouchers, start, end))
+
+
+def incentive_reorder_lift(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
+                           followup_end: dt.date = FOLLOWUP_END, plus_day: dt.date = PLUS_DAY) -> DataFrame:
+    """Whether trial users with an incentive on their first order reorder more often than like users without one."""
+    return trials.incentive_reorder_lift(trial_profiles(spark, tables_dir, start, end, followup_end, plus_day))
+
+
+def voucher_campaign_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each marketing voucher campaign brought."""
+    t = Tables(spark, tables_dir)
+    return trials.voucher_campaign_results(t.vouchers, t.order_facts, t.customer_orders, t.countries, t.fx_rates)
+
+
+def grocery_adoption_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many acquired users try groceries within 60 days and buy them again."""
+    return cohorts.grocery_adoption_funnel(Tables(spark, tables_dir).customer_orders)
+
+
+def subscriber_churn(spark: SparkSession, tables_dir: str, last_month: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Monthly joins and losses of the loyalty programme."""
+    return subscriptions.subscriber_churn(Tables(spark, tables_dir).subscriptions, last_month)

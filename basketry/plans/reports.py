@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import rules
-from basketry.operators import quality, reviews, sales, usage
+from basketry.operators import assortment, duplicates, prices, quality, reviews, sales, usage
 from basketry.sources.sinks import output_root, overwrite_table
 from basketry.sources.tables import Tables
 
@@ -101,8 +101,9 @@ def rating_by_chain_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.rating_by_chain_category(t.survey_answers, t.vendor_products)
 
 
-def low_rated_products_alert(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return reviews.low_rated_products(Tables(spark, tables_dir).survey_answers, as_of)
+def low_rated_products_alert(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE, **limits) -> DataFrame:
+    """Products rated badly of late; ``limits`` are those of ``reviews.low_rated_products``."""
+    return reviews.low_rated_products(Tables(spark, tables_dir).survey_answers, as_of, **limits)
 
 
 def rating_bayesian_average(spark: SparkSession, tables_dir: str, prior_weight: float = 10.0) -> DataFrame:
@@ -120,3 +121,20 @@ def table_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analyst_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.analyst_activity(Tables(spark, tables_dir).query_log)
+
+
+def grocery_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price index per country and category, in local currency."""
+    t = Tables(spark, tables_dir)
+    return prices.grocery_price_index(t.order_facts, t.vendor_products)
+
+
+def store_assortment_gaps(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """Best-selling SKUs of its country that an own dark store doesn't list."""
+    t = Tables(spark, tables_dir)
+    return assortment.store_assortment_gaps(t.partners, t.vendor_products, t.order_facts, top)
+
+
+def duplicate_skus(spark: SparkSession, tables_dir: str, min_similarity: float = 0.8) -> DataFrame:
+    """SKUs that are one product under nearly the same name, which splits its sales."""
+    return duplicates.duplicate_skus(Tables(spark, tables_dir).vendor_products, min_similarity)

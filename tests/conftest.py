@@ -12,6 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from basketry.sources.tables import SCHEMAS
+
 TABLES = ["order_facts", "partners", "vendor_products", "product_snapshots", "survey_answers", "users",
           "countries", "fx_rates", "customer_orders", "subscriptions", "incentives", "query_log"]
 
@@ -91,3 +93,17 @@ def assert_same_rows(df, con, sql: str) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
+
+
+@pytest.fixture(scope="session")
+def made(spark):
+    """``made(name, rows)``: a raw table from rows given as dicts; what a row leaves out is NULL."""
+    def build(name: str, rows: list[dict]):
+        def fill(kind, value):
+            if value is None or not hasattr(kind, "fields"):
+                return [fill(kind.elementType, v) for v in value] if value is not None and hasattr(kind, "elementType") else value
+            return tuple(fill(f.dataType, value.get(f.name)) for f in kind.fields)
+
+        return spark.createDataFrame([fill(SCHEMAS[name], r) for r in rows], SCHEMAS[name])
+
+    return build

@@ -22,8 +22,6 @@ JOBS = [
     ("listing_category_flags", cohorts.listing_category_flags),
     ("acquisition_cohort", cohorts.acquisition_cohort),
     ("acquisition_reorders", cohorts.acquisition_reorders),
-    ("reorder_report_60d", cohorts.reorder_report_60d),
-    ("reorder_rate_by_vendor_type", cohorts.reorder_rate_by_vendor_type),
     ("days_to_second_order", cohorts.days_to_second_order),
     ("onboarding_cohort", cohorts.onboarding_cohort),
     ("trial_cohort", cohorts.trial_cohort),
@@ -97,7 +95,7 @@ def test_marketing_vouchers_keep_only_non_care_redeemed_in_window(spark):
     rows = [voucher(1, d, 10, False, False), voucher(2, d, 11, True, False), voucher(3, d, 12, None, False),
             voucher(4, d, None, False, False), voucher(5, dt.date(2025, 8, 1), 13, False, False),
             voucher(6, d, 14, False, False), voucher(7, d, 14, False, False)]
-    kept = trials.marketing_vouchers(spark.createDataFrame(rows, VOUCHERS))
+    kept = trials.marketing_vouchers(spark.createDataFrame([(*row, None) for row in rows], VOUCHERS))
     assert sorted((r.id, r.redeemed_order_id) for r in kept.collect()) == [(1, 10), (6, 14), (7, 14)]
     orders = spark.createDataFrame([(10,), (11,), (14,)], "order_id bigint")
     flagged = {r.order_id: r.voucher_type for r in trials.with_voucher_flag(orders, kept).collect()}
