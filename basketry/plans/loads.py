@@ -15,8 +15,6 @@ def order_facts_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return order_table.load_orders(spark, table_path(tables_dir, "order_facts"), f"{out}/table", f"{out}/quarantine")
 
 
-def order_facts_merge(spark: SparkSession, table_dir: str, batch: DataFrame,
-                      staging_root: str | None = None) -> DataFrame:
+def order_facts_merge(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of order versions into the stored order table at ``table_dir``."""
-    staging = staging_root or f"{output_root(spark)}/_staging"
-    return order_table.merge_orders(spark, table_dir, batch, staging)
+    return order_table.merge_orders(spark, table_dir, batch)

@@ -1,7 +1,7 @@
 """The stored order table: a checked load of raw order files and an idempotent merge of new versions.
 
-The table holds one row per order, its latest version, as Parquet folders
-partitioned by ``registered_date``.  Loading fails when the files do not fit
+The table holds one row per order, its latest version, and is kept by day of
+registration (see ``day_tables``).  Loading fails when the files do not fit
 the declared schema instead of letting Spark fill or coerce columns, and
 rows without a user or a store go to a quarantine table with the reason.
 Merging rewrites only the date partitions that the batch touches, so a
@@ -10,12 +10,14 @@ small batch against a large table moves only those days.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators.orders import current_orders
-from basketry.sources.sinks import read_back, swap_days
+from basketry.sources.day_tables import read_days, replace_days
 from basketry.sources.tables import ORDER_FACTS
 
 PARTITION_COLUMN = "registered_date"
@@ -66,14 +68,14 @@ def invalid_reason() -> F.Column:
             .when(F.col("restaurant.id").isNull(), F.lit("missing restaurant.id")))
 
 
-def write_order_table(orders: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write orders partitioned by day; a busy day is split over several tasks."""
-    orders.hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+def write_order_table(orders: DataFrame, path: str) -> None:
+    """Make ``orders`` the whole table, kept by day."""
+    replace_days(orders.select(*ORDER_FACTS.fieldNames()), path, PARTITION_COLUMN)
 
 
-def read_order_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored order table with the columns and types of the raw order schema."""
-    return read_back(spark, path, spark.createDataFrame([], ORDER_FACTS))
+def read_order_table(spark: SparkSession, path: str, only: Collection | None = None) -> DataFrame:
+    """The stored order table with the columns and types of the raw order schema; with ``only``, those days."""
+    return read_days(spark, path, ORDER_FACTS, PARTITION_COLUMN, only)
 
 
 def load_orders(spark: SparkSession, raw_path: str, table_path: str, quarantine_path: str) -> DataFrame:
@@ -92,17 +94,16 @@ def load_orders(spark: SparkSession, raw_path: str, table_path: str, quarantine_
     return read_order_table(spark, table_path)
 
 
-def merge_orders(spark: SparkSession, table_path: str, batch: DataFrame, staging_root: str) -> DataFrame:
+def merge_orders(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
     """Merge order versions into the table at ``table_path``; an older or equal version changes nothing.
 
-    Only the days holding a batch order, in the table or in the batch, are
-    read and rewritten, by way of a fresh folder under ``staging_root``.
+    Only the days holding a batch order, in the table or in the batch, are read
+    whole and replaced, all in one step: after a stop the merge can be repeated.
     """
     table = read_order_table(spark, table_path)
     batch = batch.select(*ORDER_FACTS.fieldNames())
-    batch_ids = batch.select("order_id").distinct()
-    stored_days = table.join(batch_ids, "order_id", "left_semi").select(PARTITION_COLUMN)
-    days = stored_days.unionByName(batch.select(PARTITION_COLUMN)).distinct()
-    touched = table.join(days, PARTITION_COLUMN, "left_semi")
-    merged = current_orders(touched.unionByName(batch))
-    return swap_days(table_path, table, days, merged, PARTITION_COLUMN, staging_root)
+    stored_days = table.join(batch.select("order_id").distinct(), "order_id", "left_semi").select(PARTITION_COLUMN)
+    days = [r[0] for r in stored_days.unionByName(batch.select(PARTITION_COLUMN)).distinct().collect()]
+    merged = current_orders(read_order_table(spark, table_path, days).unionByName(batch))
+    replace_days(merged, table_path, PARTITION_COLUMN, days)
+    return read_order_table(spark, table_path)

@@ -8,8 +8,6 @@ which name shared storage on a cluster.  Every write replaces its table whole
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_SETTING = "basketry.output.dir"
@@ -50,26 +48,3 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     # with the schema given, a table without rows can be read too
     stored = spark.read.schema(like.schema).parquet(path)
     return stored.select([stored[f.name].cast(f.dataType).alias(f.name) for f in like.schema.fields])
-
-
-def swap_days(path: str, stored: DataFrame, days: DataFrame, rows: DataFrame, day: str, staging_root: str) -> DataFrame:
-    """In the table at ``path``, partitioned by ``day``, make ``rows`` all there is for ``days``; returns the table.
-
-    The new rows are first written to a fresh staging folder, as Spark cannot
-    overwrite files that it is reading. Replacing single partitions cannot
-    empty one, so where a day loses its last row the whole table is rewritten.
-    A stop while the files are moved can leave days incomplete; the staging
-    folder then still holds their rows.
-    """
-    spark = rows.sparkSession
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    rows.hint("rebalance", day).write.partitionBy(day).parquet(staging)
-    new = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
-    emptied = stored.join(days, day, "left_semi").select(day).distinct().join(new.select(day).distinct(), day, "left_anti")
-    mode = "dynamic"
-    if not emptied.isEmpty():
-        whole = stored.join(days, day, "left_anti").unionByName(new)
-        whole.hint("rebalance", day).write.partitionBy(day).parquet(f"{staging}-whole")
-        new, mode = spark.read.schema(rows.schema).parquet(f"{staging}-whole").select(*rows.columns), "static"
-    new.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(day).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators import quality
 from basketry.operators.orders import explode_lines, order_header
+from basketry.sources.day_tables import read_days
 from basketry.sources.tables import ORDER_FACTS, QUERY_LOG, SURVEY_ANSWERS
 from basketry.streaming.sinks import read_batch_folders, replace_by_key, write_batch_folder
 
@@ -73,8 +75,15 @@ def _days(batch: DataFrame) -> DataFrame:
 
 # Current version of every order -------------------------------------------------------------
 
-LATEST_COLUMNS = ["order_id", "registered_date", "order_status", "confirmed_order", "total_amount", "ingested_at",
-                  "versions"]
+LATEST = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("registered_date", T.DateType()),
+    T.StructField("order_status", T.StringType()),
+    T.StructField("confirmed_order", T.LongType()),
+    T.StructField("total_amount", T.DecimalType(18, 2)),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("versions", T.LongType()),
+])
 
 
 def latest_order_state(versions: DataFrame) -> DataFrame:
@@ -95,8 +104,7 @@ def stream_latest_orders(versions: DataFrame, table: str, checkpoint: str) -> St
     """Keep ``table`` (partitioned by registered_date) equal to the latest version of every order."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = _materialized(batch, f"{checkpoint}/_batches", batch_id)
-        replace_by_key(rows.sparkSession, table, rows.select("order_id"), rows, ["order_id"],
-                       "registered_date", f"{checkpoint}/_staging", LATEST_COLUMNS, _days(rows))
+        replace_by_key(table, rows.select("order_id"), rows.select(*LATEST.fieldNames()), ["order_id"], "registered_date", _days(rows))
     return _run(latest_order_state(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
@@ -111,11 +119,36 @@ def stream_order_lines(versions: DataFrame, table: str, checkpoint: str) -> Stre
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = _materialized(batch, f"{checkpoint}/_batches", batch_id)
         lines = explode_lines(rows, order_header(rows))
-        replace_by_key(rows.sparkSession, table, rows.select("order_id"), lines, ["order_id"],
-                       "registered_date", f"{checkpoint}/_staging", days=_days(rows))
+        replace_by_key(table, rows.select("order_id"), lines, ["order_id"], "registered_date", _days(rows))
     return _run(newest_versions(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
+LINES = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("registered_date", T.DateType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("partner_id", T.LongType()),
+    T.StructField("country_code", T.StringType()),
+    T.StructField("business_type_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("subtotal", T.DecimalType(18, 2)),
+    T.StructField("total", T.DecimalType(18, 2)),
+])
+
+
+def latest_orders(spark: SparkSession, table: str) -> DataFrame:
+    """What ``stream_latest_orders`` keeps."""
+    return read_days(spark, table, LATEST, "registered_date")
+
+
+def streamed_order_lines(spark: SparkSession, table: str) -> DataFrame:
+    """What ``stream_order_lines`` keeps."""
+    return read_days(spark, table, LINES, "registered_date")
+
+
 # Daily confirmed value per country, with corrections ---------------------------------------------
 
 def stream_daily_country_gmv(versions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -127,31 +160,35 @@ def stream_daily_country_gmv(versions: DataFrame, table: str, checkpoint: str) -
     confirmed order is cancelled is rewritten rather than left behind.
     """
     orders_path, daily_path = f"{table}/orders", f"{table}/daily"
-    columns = ["order_id", "registered_date", "country_code", "confirmed_order", "total_amount"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = _materialized(batch, f"{checkpoint}/_batches", batch_id)
-        spark = batch.sparkSession
         days = _days(batch)
-        latest = batch.select(
-            "order_id", "registered_date", F.col("country.country_code").alias("country_code"),
-            "confirmed_order", "total_amount")
-        stored = replace_by_key(spark, orders_path, batch.select("order_id"), latest, ["order_id"],
-                                "registered_date", f"{checkpoint}/_staging", columns, days)
-        touched = stored.join(days, "registered_date", "left_semi")
+        touched = replace_by_key(orders_path, batch.select("order_id"), batch.drop("days", "ingested_at"), ["order_id"], "registered_date", days)
         confirmed = F.col("confirmed_order") == 1
         daily = touched.groupBy("country_code", "registered_date").agg(
             F.count(F.when(confirmed, F.lit(1))).cast("bigint").alias("confirmed_orders"),
             F.coalesce(F.sum(F.when(confirmed, F.col("total_amount"))),
                        F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("confirmed_value"))
-        replace_by_key(spark, daily_path, days, daily, ["registered_date"], "registered_date",
-                       f"{checkpoint}/_staging", days=days)
-    return _run(newest_versions(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+        replace_by_key(daily_path, days, daily, ["registered_date"], "registered_date", days)
+
+    # the state store holds a version of every order, so it gets only what the report needs
+    needed = versions.select("order_id", "registered_date", F.col("country.country_code").alias("country_code"),
+                             "confirmed_order", "total_amount", "ingested_at")
+    return _run(newest_versions(needed).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+
+
+DAILY = T.StructType([
+    T.StructField("country_code", T.StringType()),
+    T.StructField("registered_date", T.DateType()),
+    T.StructField("confirmed_orders", T.LongType()),
+    T.StructField("confirmed_value", T.DecimalType(28, 2)),
+])
 
 
 def daily_country_gmv(spark: SparkSession, table: str) -> DataFrame:
     """The stream's result: countries and days with at least one confirmed current order."""
-    daily = spark.read.parquet(f"{table}/daily")
+    daily = read_days(spark, f"{table}/daily", DAILY, "registered_date")
     return (daily.where(F.col("confirmed_orders") > 0)
             .select("country_code", "registered_date", "confirmed_orders",
                     F.col("confirmed_value").cast("decimal(28,2)")))
@@ -209,7 +246,8 @@ def stream_product_ratings(answers: DataFrame, table: str, checkpoint: str) -> S
         ok = (quality.star_answer_validation(batch).where(F.col("status") == "ok")
               .select(*ANSWER_KEY, "rating"))
         earlier = read_batch_folders(spark, table, ANSWER_SCHEMA, before=batch_id)
-        write_batch_folder(ok.join(earlier.select(*ANSWER_KEY), ANSWER_KEY, "left_anti"), table, batch_id)
+        same = [ok[c].eqNullSafe(earlier[c]) for c in ANSWER_KEY]  # an answer may lack its product
+        write_batch_folder(ok.join(earlier, same, "left_anti"), table, batch_id)
     return _run(answers.writeStream.foreachBatch(write), checkpoint)
 
 

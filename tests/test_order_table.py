@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans import loads, reference_sql
-from basketry.sources import order_table
+from basketry.sources import day_tables, order_table
 from basketry.sources.tables import ORDER_FACTS
 from conftest import assert_same_rows, data_root, duck_for
 
@@ -60,7 +60,7 @@ def test_merge_keeps_latest_version_and_is_idempotent(spark, scratch):
                                    _order(2, t(2025, 7, 1, 9), "pending"),
                                    _order(3, t(2025, 7, 5), "delivered", dt.date(2025, 7, 5))], ORDER_FACTS)
     for _ in range(2):
-        merged = loads.order_facts_merge(spark, path, batch, f"{scratch}/merge/staging")
+        merged = loads.order_facts_merge(spark, path, batch)
         got = {r.order_id: (r.order_status, r.ingested_at) for r in merged.collect()}
         assert got == {1: ("delivered", t(2025, 7, 3)), 2: ("delivered", t(2025, 7, 2)),
                        3: ("delivered", t(2025, 7, 5)), 4: ("delivered", t(2025, 7, 1, 12))}
@@ -74,7 +74,7 @@ def test_merge_moves_an_order_to_another_day(spark, scratch):
     order_table.write_order_table(spark.createDataFrame(
         [_order(1, t(2025, 7, 1, 11), "pending"), _order(2, t(2025, 7, 2), "delivered", dt.date(2025, 7, 2))], ORDER_FACTS), path)
     batch = spark.createDataFrame([_order(1, t(2025, 7, 3), "delivered", dt.date(2025, 7, 2))], ORDER_FACTS)
-    merged = loads.order_facts_merge(spark, path, batch, f"{scratch}/moved/staging")
+    merged = loads.order_facts_merge(spark, path, batch)
     assert sorted((r.order_id, r.registered_date) for r in merged.collect()) == [
         (1, dt.date(2025, 7, 2)), (2, dt.date(2025, 7, 2))]
 
@@ -86,3 +86,35 @@ def test_load_fails_if_one_of_two_files_lacks_a_column(spark, scratch):
     rows.drop("total_amount").coalesce(1).write.mode("append").parquet(raw)
     with pytest.raises(order_table.SchemaMismatch, match="total_amount: missing"):
         order_table.check_files_fit(spark, raw, ORDER_FACTS)
+
+
+def test_a_merge_stopped_before_publishing_loses_nothing(spark, scratch, monkeypatch):
+    # Made-up versions: order 2 arrives on the day of order 1; order 3 is on another day.
+    t, path = dt.datetime, f"{scratch}/stopped/table"
+    order_table.write_order_table(spark.createDataFrame(
+        [_order(1, t(2025, 7, 1, 11), "pending"), _order(3, t(2025, 7, 2), "delivered", dt.date(2025, 7, 2))], ORDER_FACTS), path)
+    batch = spark.createDataFrame([_order(2, t(2025, 7, 1, 12), "delivered")], ORDER_FACTS)
+    ids = lambda: sorted(r.order_id for r in order_table.read_order_table(spark, path).collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(day_tables, "publish_days", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loads.order_facts_merge(spark, path, batch)
+    assert ids() == [1, 3]
+    loads.order_facts_merge(spark, path, batch)
+    assert ids() == [1, 2, 3]
+
+
+def test_an_emptied_day_leaves_other_days_as_they_are(spark, scratch):
+    t, path = dt.datetime, f"{scratch}/emptied/table"
+    days = [dt.date(2025, 7, d) for d in (1, 2, 3)]
+    order_table.write_order_table(spark.createDataFrame([_order(k, t(2025, 7, 1), "pending", d) for k, d in enumerate(days)], ORDER_FACTS), path)
+    files = lambda d: order_table.read_order_table(spark, path, [d]).inputFiles()
+    before = files(days[2])
+    loads.order_facts_merge(spark, path, spark.createDataFrame([_order(0, t(2025, 7, 4), "delivered", days[1])], ORDER_FACTS))
+    assert files(days[2]) == before and files(days[0]) == [] and order_table.read_order_table(spark, path, [days[1]]).count() == 2
+    order_table.write_order_table(order_table.read_order_table(spark, path).limit(0), path)
+    assert order_table.read_order_table(spark, path).isEmpty()

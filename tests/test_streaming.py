@@ -54,11 +54,11 @@ def test_older_version_arriving_later_changes_nothing_and_a_moved_order_leaves_i
         jobs.stream_order_lines(source(), f"{root}/lines", f"{root}/cp-lines")
         jobs.stream_daily_country_gmv(source(), f"{root}/gmv", f"{root}/cp-gmv")
         jobs.stream_latest_orders(source(), f"{root}/latest", f"{root}/cp-latest")
-    lines = {(r.order_id, r.registered_date): r.total for r in spark.read.parquet(f"{root}/lines").collect()}
+    lines = {(r.order_id, r.registered_date): r.total for r in jobs.streamed_order_lines(spark, f"{root}/lines").collect()}
     assert lines == {(1, dt.date(2025, 7, 2)): Decimal("7.00"), (2, dt.date(2025, 7, 1)): Decimal("5.00")}
     daily = {r.registered_date: (r.confirmed_orders, r.confirmed_value) for r in jobs.daily_country_gmv(spark, f"{root}/gmv").collect()}
     assert daily == {dt.date(2025, 7, 1): (1, Decimal("5.00")), dt.date(2025, 7, 2): (1, Decimal("7.00"))}
-    latest = {(r.order_id, r.registered_date, r.versions) for r in spark.read.parquet(f"{root}/latest").collect()}
+    latest = {(r.order_id, r.registered_date, r.versions) for r in jobs.latest_orders(spark, f"{root}/latest").collect()}
     assert latest == {(1, dt.date(2025, 7, 2), 2), (2, dt.date(2025, 7, 1), 1)}
 
 
@@ -87,7 +87,7 @@ def test_latest_orders_count_distinct_versions_once(spark, scratch):
     run()
     _arrive(spark, f"{root}/in/b", [_version(1, t(2025, 7, 1, 11)), _version(1, t(2025, 7, 4), confirmed=0)])
     run()
-    rows = spark.read.parquet(f"{root}/out").collect()
+    rows = jobs.latest_orders(spark, f"{root}/out").collect()
     assert [(r.order_id, r.order_status, r.versions) for r in rows] == [(1, "CANCELLED", 2)]
 
 
@@ -96,12 +96,13 @@ def test_product_ratings_count_a_repeated_answer_once(spark, scratch):
     at = dt.datetime(2025, 7, 1, 12)
     # Made-up survey answers: a five-star answer sent twice, and one with two options selected.
     answer = [("o1", "p1", "stars-product", "5", True, at), ("o1", "p1", "stars-product", "4", False, at)]
+    answer += [("o3", None, "stars-product", "2", True, at)]  # an answer without a product
     _arrive(spark, f"{root}/in/a", answer + [("o2", "p1", "stars-product", "3", True, at),
                                              ("o2", "p1", "stars-product", "4", True, at)], SURVEY_ANSWERS)
     _arrive(spark, f"{root}/in/b", answer, SURVEY_ANSWERS)
     jobs.stream_product_ratings(jobs.survey_stream(spark, f"{root}/in/*"), f"{root}/out", f"{root}/cp")
     rows = jobs.product_ratings(spark, f"{root}/out").collect()
-    assert [(r.id, r.ratings, r.mean_rating, r.five_star) for r in rows] == [("p1", 1, 5.0, 1)]
+    assert {(r.id, r.ratings, r.mean_rating, r.five_star) for r in rows} == {("p1", 1, 5.0, 1), (None, 1, 2.0, 0)}
 
 
 def test_usage_alerts_emitted_once_across_restarts(spark, scratch):
