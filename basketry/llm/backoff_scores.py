@@ -232,12 +232,21 @@ def backoff_scores(docs: DataFrame, discount: float = 0.4, frequent: float = 0.0
             word = np.frombuffer(b"".join(asked["first"]), np.uint32)
             found = counts[np.searchsorted(words, word)]
             out.append(pd.DataFrame({"doc_id": ids, "log_score": np.bincount(doc, np.log(discount * found / total), len(ids))}))
-        result = pd.concat(out) if out else pd.DataFrame({"doc_id": np.zeros(0, np.int64), "log_score": np.zeros(0)})
-        return result.groupby("doc_id", as_index=False).log_score.sum()
+        # a shard holds a part of nearly every document, so parts travel packed, many documents to a row
+        result = pd.concat(out).groupby("doc_id").log_score.sum() if out else pd.Series(np.zeros(0), np.zeros(0, np.int64))
+        ids, scores = result.index.to_numpy(np.int64), result.to_numpy()
+        part = _shard(ids.astype(np.uint64) * _MIX, shards)
+        order = np.argsort(part, kind="stable")
+        return pd.DataFrame([(int(part[k[0]]), ids[k].tobytes(), scores[k].tobytes())
+                             for k in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(k)], columns=["part", "ids", "scores"])
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = pd.DataFrame({"doc_id": np.frombuffer(b"".join(pdf.ids), np.int64), "log_score": np.frombuffer(b"".join(pdf.scores), float)})
+        return found.groupby("doc_id", as_index=False).log_score.sum()
 
     sums = (dealt_pairs(docs, common, shards).groupBy("shard").applyInPandas(score_pairs, _PACKED)
-            .groupBy("shard").applyInPandas(score_words, "doc_id long, log_score double")
-            .groupBy("doc_id").agg(F.sum("log_score").alias("log_score")))
+            .groupBy("shard").applyInPandas(score_words, "part int, ids binary, scores binary")
+            .groupBy("part").applyInPandas(add, "doc_id long, log_score double"))
     sizes = docs.groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long").alias("n_words"))
     return sizes.join(sums, "doc_id", "left").select(
         F.nullif("doc_id", F.lit(missing)).alias("doc_id"), "n_words", F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
