@@ -148,11 +148,15 @@ def _verified(pairs: DataFrame, full: DataFrame, how: Sketching) -> DataFrame:
 
 
 def _candidates(pdf: pd.DataFrame, how: Sketching):
-    """Places (i, j) in ``pdf`` of the pairs of a piece whose components differ and whose sketches allow a link; third, in how many registers each differs."""
+    """Places (i, j) in ``pdf`` of the pairs of a piece whose components differ and whose sketches allow a link; third, in how many registers each differs.
+
+    A pair comes up in the first band only that it shares.
+    """
     edges = np.flatnonzero((pdf[["key", "left", "right"]].diff() != 0).any(axis=1).to_numpy())
     registers = np.frombuffer(b"".join(pdf.registers), np.uint16).reshape(-1, how.registers)
     components, sizes, block = (pdf[c].to_numpy() for c in ("component", "n_shingles", "block"))
-    left, right = pdf.left.to_numpy(), pdf.right.to_numpy()
+    left, right, band = pdf.left.to_numpy(), pdf.right.to_numpy(), pdf.band.to_numpy()
+    by_band = registers.reshape(-1, how.bands, how.rows)
 
     def pairs():
         for start, end in zip(edges, [*edges[1:], len(pdf)]):
@@ -171,7 +175,9 @@ def _candidates(pdf: pd.DataFrame, how: Sketching):
         above = np.concatenate([(registers[i[k:k + 65536]] > registers[j[k:k + 65536]]).sum(1) for k in range(0, len(i) + 1, 65536)])
         below = np.concatenate([(registers[i[k:k + 65536]] < registers[j[k:k + 65536]]).sum(1) for k in range(0, len(i) + 1, 65536)])
         fits = could_be_similar(above, below, sizes[i], sizes[j], how)
-        return i[fits], j[fits], (above + below)[fits]
+        i, j, apart = i[fits], j[fits], (above + below)[fits]
+        here = np.concatenate([(by_band[i[k:k + 65536]] == by_band[j[k:k + 65536]]).all(2).argmax(1) for k in range(0, len(i) + 1, 65536)]) == band[i]
+        return i[here], j[here], apart[here]
 
     waiting, count = [], 0
     for i, j in pairs():
@@ -184,17 +190,17 @@ def _candidates(pdf: pd.DataFrame, how: Sketching):
         yield judge(*map(np.concatenate, zip(*waiting)))
 
 
-def _compared(members: DataFrame, work, schema: str) -> DataFrame:
+def _compared(members: DataFrame, work, schema: str, task_rows: int = 8192) -> DataFrame:
     """What ``work`` makes of the members of every band, laid out so that any two of different components meet.
 
-    ``members`` has (key, id, component, n_shingles, registers), maybe more.
+    ``members`` has (key, band, id, component, n_shingles, registers), maybe more.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n_members"), F.min("component").alias("x"),
                                        F.max("component").alias("y")).where("x != y")
     sizes = stage(sizes.select("key", "n_members"), "bands")
     total = sizes.agg(F.sum("n_members")).first()[0] or 0
     ordered = lambda pdf: work(pdf.sort_values(["key", "left", "right"], kind="stable", ignore_index=True))
-    return block_pairs(members, sizes, "key", "id", 1024, 8192, total).groupBy("task").applyInPandas(ordered, schema).distinct()
+    return block_pairs(members, sizes, "key", "id", 1024, task_rows, total).groupBy("task").applyInPandas(ordered, schema).distinct()
 
 
 def _nearest_pairs(members: DataFrame, how: Sketching) -> DataFrame:
@@ -242,7 +248,7 @@ def _remaining_links(members: DataFrame, full: DataFrame, how: Sketching) -> Dat
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     some = stage(_compared(members, with_partner, "key long, id long"), "possible")
-    return stage(_compared(members.join(some, ["key", "id"]).join(full, "id"), link, "a long, b long"), "verified")
+    return stage(_compared(members.join(some, ["key", "id"]).join(full, "id"), link, "a long, b long", task_rows=1024), "verified")
 
 
 def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
@@ -268,7 +274,7 @@ def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
                  .select(F.col("doc_id").alias("id"), "n_shingles", "registers"), "sets")
     width = 2 * how.rows
     keys = F.array(*[F.xxhash64(F.lit(b), F.substring("registers", b * width + 1, width)) for b in range(how.bands)])
-    banded = sets.select("id", F.explode(keys).alias("key"))
+    banded = sets.select("id", F.posexplode(keys).alias("band", "key"))
     smallest = banded.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stage(banded.join(smallest, "key"), "shared")
     full = _full_sets(docs, stage(shared.select("id").distinct(), "shared-ids"), how)
@@ -279,7 +285,7 @@ def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
     for finish in (False, True):
         placed = sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        placed = shared.select("key", "id").join(placed, "id")
+        placed = shared.select("key", "band", "id").join(placed, "id")
         more = _remaining_links(placed, full, how) if finish else _verified(_nearest_pairs(placed, how), full, how)
         if not more.isEmpty():
             links = links.union(more)
