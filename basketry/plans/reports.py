@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import rules
-from basketry.operators import assortment, duplicates, prices, quality, reviews, sales, usage
+from basketry.operators import assortment, categories, duplicates, growth, prices, quality, reviews, sales, usage
 from basketry.sources.sinks import output_root, overwrite_table
 from basketry.sources.tables import Tables
 
@@ -138,3 +138,25 @@ def store_assortment_gaps(spark: SparkSession, tables_dir: str, top: int = 20) -
 def duplicate_skus(spark: SparkSession, tables_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """SKUs that are one product under nearly the same name, which splits its sales."""
     return duplicates.duplicate_skus(Tables(spark, tables_dir).vendor_products, min_similarity)
+
+
+def column_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to ask before a column is changed or dropped."""
+    return usage.column_usage(Tables(spark, tables_dir).query_log)
+
+
+def listing_category_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Category periods per store listing, stored as the history table in place of any earlier one."""
+    history = categories.listing_category_history(Tables(spark, tables_dir).product_snapshots)
+    return overwrite_table(history, out_dir or f"{output_root(spark)}/listing_category_history")
+
+
+def gmv_growth_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend won from new, returning and growing customers against spend lost."""
+    return growth.gmv_growth_accounting(Tables(spark, tables_dir).order_facts)
+
+
+def rating_reorder_rate(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
+    """Whether buyers who rate a product or delivery badly come back less often."""
+    t = Tables(spark, tables_dir)
+    return growth.rating_reorder_rate(t.survey_answers, t.order_facts, days)

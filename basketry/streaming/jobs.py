@@ -259,6 +259,72 @@ def product_ratings(spark: SparkSession, table: str) -> DataFrame:
         F.count(F.when(F.col("rating") == 5, F.lit(1))).alias("five_star"))
 
 
+# Customer-care cases for low ratings -------------------------------------------------------------
+
+CASES = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("question_category", T.StringType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("partner_id", T.LongType()),
+    T.StructField("country_code", T.StringType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("paid", T.DecimalType(28, 2)),
+    T.StructField("registered_date", T.DateType()),
+])
+
+
+def rated_orders(answers: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every order that has both arrived and been rated: its newest version, all chosen star answers and all its days.
+
+    Both streams meet in one state entry per order id (as text), so either may
+    come first and a later version is matched with the answers already there.
+    An entry holds only what a case needs. No entry can expire, since an order
+    may be corrected at any time.
+    """
+    order = F.struct("order_id", "registered_date", F.col("user.id").alias("user_id"), F.col("restaurant.id").alias("partner_id"),
+                     F.col("country.country_code").alias("country_code"),
+                     F.transform("details", lambda d: F.struct(d["product"]["product_id"].alias("product_id"), d["quantity"].alias("quantity"),
+                                                               d["total"].alias("total"))).alias("lines"))
+    arrived = versions.select(F.col("order_id").cast("string").alias("_key"), order.alias("_order"), "ingested_at", "registered_date")
+    chosen = (answers.where(F.col("option_selected") & F.col("question_category").startswith("stars-"))
+              .select(F.col("order_id").alias("_key"), F.struct("id", "question_category", "option_id").alias("_answer")))
+    return (arrived.unionByName(chosen, allowMissingColumns=True).groupBy("_key")
+            .agg(F.max_by("_order", "ingested_at").alias("_order"), F.collect_set("_answer").alias("answers"),
+                 F.collect_set("registered_date").alias("days"))
+            .where(F.col("_order").isNotNull() & (F.size("answers") > 0))
+            .select("_order.*", "answers", "days"))
+
+
+def cases_of(rated: DataFrame, max_rating: int) -> DataFrame:
+    """One case per product of an order and question with a valid rating of at most ``max_rating``."""
+    chosen = rated.select("order_id", F.explode("answers").alias("_a")).select("order_id", "_a.*", F.lit(True).alias("option_selected"))
+    low = quality.valid_ratings(chosen).where(F.col("rating") <= max_rating)
+    header = ["order_id", "registered_date", "user_id", "partner_id", "country_code"]
+    bought = (rated.select(*header, F.explode("lines").alias("_l")).groupBy(*header, "_l.product_id")
+              .agg(F.sum("_l.quantity").alias("units"), F.sum("_l.total").alias("paid")))
+    same = (low["order_id"] == bought["order_id"]) & (low["id"] == bought["product_id"].cast("string"))
+    return bought.join(low, same).select(*[bought[c] if c in bought.columns else low[c] for c in CASES.fieldNames()])
+
+
+def stream_low_rating_cases(answers: DataFrame, versions: DataFrame, table: str, checkpoint: str, max_rating: int = 2) -> StreamingQuery:
+    """Open a case for every product rated ``max_rating`` stars or less, and keep it true to the order's newest version.
+
+    A version that no longer holds the product removes the case, and so does a
+    second, different star for the same question.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = _materialized(batch, f"{checkpoint}/_batches", batch_id)
+        replace_by_key(table, rows.select("order_id"), cases_of(rows, max_rating), ["order_id"], "registered_date", _days(rows))
+    return _run(rated_orders(answers, versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+
+
+def low_rating_cases(spark: SparkSession, table: str) -> DataFrame:
+    """What ``stream_low_rating_cases`` keeps."""
+    return read_days(spark, table, CASES, "registered_date").drop("registered_date")
+
+
 # Watched-table alerts ---------------------------------------------------------------------------
 
 def usage_alerts(log: DataFrame, pattern: str) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import (assortment, cohorts, duplicates, prices, products, recommendations, subscriptions, trials)
+from basketry.operators import (assortment, categories, cohorts, duplicates, growth, prices, products, recommendations, subscriptions, trials)
 from basketry.plans import insights
 from basketry.sources.tables import Tables
 
@@ -179,3 +179,34 @@ def test_voucher_campaigns_share_an_order(made):
     found = trials.voucher_campaign_results(made("vouchers", vouchers), made("order_facts", facts), made("customer_orders", customers),
                                             made("countries", [{"country_code": "ar", "currency_id": 1}]), made("fx_rates", rates)).collect()
     assert {tuple(r) for r in found} == {("spring", 3, 2, 2 / 3, 2, 5.0, 1, 1), ("june", 2, 2, 1.0, 1, 5.0, 1, 1), (None, 1, 1, 1.0, 1, None, 0, 0)}
+
+
+def test_growth_accounting_fills_months_without_orders(made):
+    at = {"jul": 0, "aug": 31, "oct": 92}
+    spent = [(1, "jul", "10"), (1, "aug", "4"), (1, "oct", "6"), (2, "jul", "3"), (2, "aug", "8"), (3, "aug", None)]
+    rows = [order(n, at[m], user, total_amount=None if v is None else Decimal(v)) for n, (user, m, v) in enumerate(spent)]
+    rows += [order(90, 120, user=9, total_amount=Decimal(5), country=None), order(91, 10, user=None), order(92, 10, confirmed_order=0)]
+    got = {(r.country_code, r.month.month): tuple(int(v) for v in r[2:]) for r in growth.gmv_growth_accounting(made("order_facts", rows)).collect()}
+    # opening, new, returned, expansion, contraction, lost, closing; then users new, returned, kept, lost
+    assert got == {
+        ("ar", 7): (0, 13, 0, 0, 0, 0, 13, 2, 0, 0, 0),
+        ("ar", 8): (13, 0, 0, 5, 6, 0, 12, 1, 0, 2, 0),
+        ("ar", 9): (12, 0, 0, 0, 0, 12, 0, 0, 0, 0, 3),
+        ("ar", 10): (0, 0, 6, 0, 0, 0, 6, 0, 1, 0, 0),
+        (None, 10): (0, 5, 0, 0, 0, 0, 5, 1, 0, 0, 0)}
+
+
+def test_category_history_bridges_missing_days_and_keeps_null_apart(made):
+    seen = [(0, "Snacks"), (1, "Snacks"), (1, "Snacks"), (4, "Snacks"), (5, None), (6, None), (8, "Snacks")]
+    rows = [{"remote_vendor_id": 1, "remote_product_id": 2, "snapshot_date": day(d), "master_category_names": {"level_one": c}} for d, c in seen]
+    got = sorted(tuple(r)[2:] for r in categories.listing_category_history(made("product_snapshots", rows)).collect())
+    assert got == [(day(0), day(5), "Snacks", day(4), 3), (day(5), day(8), None, day(6), 2), (day(8), None, "Snacks", day(8), 1)]
+
+
+def test_reorder_rate_counts_day_60_and_leaves_out_young_orders(made):
+    rows = [order(1, 0, 1), order(2, 60, 1, restaurant={"id": 6}), order(3, 0, 2), order(4, 61, 2), order(5, 130, 3), order(6, 0, 4)]
+    # made-up answers: order 6 has two different choices, order 5 is too young to be judged
+    chosen = [(1, "1"), (3, "1"), (5, "1"), (6, "1"), (6, "2")]
+    answers = [{"order_id": str(o), "id": None, "question_category": "delivery-time", "option_id": a, "option_selected": True} for o, a in chosen]
+    got = growth.rating_reorder_rate(made("survey_answers", answers), made("order_facts", rows)).collect()
+    assert [tuple(r) for r in got] == [(None, "delivery-time", "1", 2, 1, 0, 0.5, 0.0)]

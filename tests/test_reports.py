@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 
 from basketry.operators import quality, usage
 from basketry.plans import reference_sql, reports
+from basketry.sources.tables import Tables
 from conftest import assert_same_rows, data_root, duck_for
 
 JOBS = [
@@ -33,6 +35,9 @@ JOBS = [
     ("table_usage_audit", reports.table_usage_audit),
     ("table_usage_summary", reports.table_usage_summary),
     ("analyst_activity", reports.analyst_activity),
+    ("listing_category_history", reports.listing_category_history),
+    ("gmv_growth_accounting", reports.gmv_growth_accounting),
+    ("rating_reorder_rate", reports.rating_reorder_rate),
 ]
 
 
@@ -68,3 +73,47 @@ def test_star_validation_statuses(spark):
     got = {r.order_id: (r.status, r.rating) for r in quality.star_answer_validation(df).collect()}
     assert got == {"1": ("ok", 4), "2": ("several_selected", None), "3": ("not_a_rating", None),
                    "4": ("none_selected", None)}
+
+
+def test_column_usage_equals_a_scan_of_each_text(spark, sf01):
+    """The stored texts and some made-up ones with comments, strings, quoted columns and shared aliases."""
+    made = [
+        "SELECT o.Total, o.total, x.a.b, `p.d.Orders`.id FROM `p.d.Orders` AS o JOIN `p.d.users` u ON u.id=o.user_id -- u.hidden",
+        "select t.a, t.b /* t.c */, 't.d', \"t.e -- \" , t.f from `s.one` t union all select t.a from `s.two`  t",
+        "select a.`x`, a.y, za.a.z, `a.q` from `s.one`\nas\na where a.y = '/*' and a.w = '*/'", "select c.d from `plain` c", "", None]
+    log = Tables(spark, sf01).query_log
+    log = log.unionByName(spark.createDataFrame([("p@x", dt.date(2025, 5, i + 1), q, None) for i, q in enumerate(made)] * 2, log.schema))
+    want = {}
+    for row in log.collect():
+        text, plain, tables, i = (row["query"] or "").lower(), "", [], 0
+        while i < len(text):
+            ends = {"--": "\n", "/*": "*/", "'": "'", '"': '"'}
+            mark = next((m for m in ends if text.startswith(m, i)), None)
+            if mark:
+                end = text.find(ends[mark], i + len(mark))
+                i = len(text) if end < 0 else end + (0 if mark == "--" else len(ends[mark]))
+                plain += " "
+            else:
+                plain, i = plain + text[i], i + 1
+        pieces = plain.split("`")  # every second piece was quoted
+        for name, rest in zip(pieces[1::2], pieces[2::2]):
+            words = [w for w in rest.replace("\n", " ").split(" ") if w]
+            if words and words[0] == "as" and len(words) > 1:
+                words = words[1:]
+            alias = "".join(itertools.takewhile(lambda c: c.isalnum() or c == "_", words[0])) if words else ""
+            if alias and "." in name:
+                tables.append((name, alias))
+        used = set()
+        for piece in pieces[::2]:
+            for chain in "".join(c if c.isalnum() or c in "_." else " " for c in piece).split():
+                parts = chain.split(".")
+                if len(parts) > 1 and parts[1]:
+                    used |= {(name, parts[1]) for name, alias in tables if alias == parts[0]}
+        for name, column in used:
+            runs, last = want.get((name, column, row.user_email), (0, dt.date.min))
+            want[name, column, row.user_email] = runs + 1, max(last, row.execution_date)
+    got = {(r.table_name, r.column_name, r.user_email): (r.runs, r.last_date) for r in usage.column_usage(log).collect()}
+    assert got == want
+    assert {k[:2] for k in got if k[2] == "p@x"} == {
+        ("p.d.orders", "total"), ("p.d.orders", "user_id"), ("p.d.users", "id"), ("s.one", "a"), ("s.one", "b"), ("s.one", "f"),
+        ("s.two", "a"), ("s.two", "b"), ("s.two", "f"), ("s.one", "y"), ("s.one", "w")}

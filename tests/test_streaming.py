@@ -122,3 +122,32 @@ def test_usage_alerts_emitted_once_across_restarts(spark, scratch):
     run()
     rows = spark.read.parquet(f"{root}/out").collect()
     assert [(r.user_email, r.query) for r in rows] == [("ana@example.com", "SELECT * FROM Reports.Fresh_Badges")]
+
+
+def test_low_rating_cases_follow_the_order(spark, scratch):
+    root = f"{scratch}/stream-cases"
+    t = dt.datetime
+
+    def answer(order_id, product, option, at, selected=True):
+        return (str(order_id), product, "stars-product", option, selected, at)
+
+    def step(name, answers, orders):
+        _arrive(spark, f"{root}/answers/{name}", answers, SURVEY_ANSWERS)
+        _arrive(spark, f"{root}/orders/{name}", orders)
+        jobs.stream_low_rating_cases(jobs.survey_stream(spark, f"{root}/answers/*"), jobs.order_versions(spark, f"{root}/orders/*"),
+                                     f"{root}/out", f"{root}/cp")
+        return {(r.order_id, r.product_id): (r.rating, r.user_id, r.units, r.paid)
+                for r in jobs.low_rating_cases(spark, f"{root}/out").collect()}
+
+    # Made-up arrivals: order 1 is rated after it came, order 2 before; order 3 is rated well.
+    noon = t(2025, 7, 1, 12)
+    assert step("a", [answer(2, "11", "1", noon), answer(3, "11", "4", noon), answer(3, " 11", "1", noon)],
+                [_version(1, noon), _version(3, noon)]) == {}
+    both = {(1, 11): (2, 7, 1, Decimal("10.00")), (2, 11): (1, 7, 1, Decimal("5.00"))}
+    assert step("b", [answer(1, "11", "2", noon), answer(1, "11", "5", noon, False)], [_version(2, noon, amount="5.00")]) == both
+    # Order 1 moves to another day under another amount; order 2 loses its lines.
+    moved = _version(1, t(2025, 7, 3), amount="7.00", registered=t(2025, 7, 2, 9))
+    emptied = _version(2, t(2025, 7, 3))[:14] + ([], t(2025, 7, 3))
+    assert step("c", [answer(9, None, "1", noon)], [moved, emptied]) == {(1, 11): (2, 7, 1, Decimal("7.00"))}
+    # A second star for the same question makes the answer void.
+    assert step("d", [answer(1, "11", "3", noon)], [_version(4, noon)]) == {}
