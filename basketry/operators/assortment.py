@@ -11,7 +11,8 @@ from basketry.operators.orders import current_orders, explode_lines
 def country_sku_sales(order_facts: DataFrame, vendor_products: DataFrame) -> DataFrame:
     """(country_code, sku, units, selling_stores) from confirmed orders; a product with several SKUs counts under each."""
     orders = current_orders(order_facts).where(F.col("confirmed_order") == 1)
-    lines = explode_lines(orders, [F.lower("country.country_code").alias("country_code"), F.col("restaurant.id").alias("store_id")])
+    lines = explode_lines(orders, [F.lower("country.country_code").alias("country_code"), F.col("restaurant.id").alias("store_id")],
+                          fields=["product_id", "quantity"])
     skus = vendor_products.where("sku is not null").select(F.col("remote_product_id").alias("product_id"), "sku").distinct()
     return (lines.where("country_code is not null").join(skus, "product_id")
             .groupBy("country_code", "sku").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),

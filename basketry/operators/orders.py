@@ -49,22 +49,22 @@ def order_header(orders: DataFrame) -> list[Column]:
     ]
 
 
-def explode_lines(orders: DataFrame, order_columns: list[Column], keep_empty: bool = False) -> DataFrame:
-    """One row per element of ``details`` with its 1-based ``line_no`` and flat line fields.
+def explode_lines(orders: DataFrame, order_columns: list[Column], keep_empty: bool = False,
+                  fields: list[str] = LINE_COLUMNS) -> DataFrame:
+    """One row per element of ``details`` with its 1-based ``line_no`` and the flat line ``fields``.
 
     With ``keep_empty`` an order whose ``details`` is NULL or empty keeps one
-    row whose ``line_no`` and line fields are NULL.
+    row whose ``line_no`` and line fields are NULL. Fields are taken out of the
+    array before it is exploded, so that the scan reads no others.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = orders.select(*order_columns, explode("details").alias("_pos", "_line"))
+    paths = {"product_id": "details.product.product_id"}
+    lines = F.arrays_zip(*[F.col(paths.get(f, f"details.{f}")).alias(f) for f in fields])
+    exploded = orders.select(*order_columns, lines.alias("_lines")).select("*", explode("_lines").alias("_pos", "_line")).drop("_lines")
     return exploded.select(
         *[c for c in exploded.columns if c not in ("_pos", "_line")],
         (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.col("_line.product.product_id").alias("product_id"),
-        F.col("_line.product_name").alias("product_name"),
-        F.col("_line.quantity").alias("quantity"),
-        F.col("_line.subtotal").alias("subtotal"),
-        F.col("_line.total").alias("total"),
+        *[F.col("_line")[f].alias(f) for f in fields],
     )
 
 

@@ -13,7 +13,8 @@ def monthly_prices(order_facts: DataFrame, vendor_products: DataFrame) -> DataFr
     """(country_code, level_one, product_id, month, units, price): the mean price paid for each product."""
     orders = current_orders(order_facts).where(
         (F.col("confirmed_order") == 1) & F.col("business_type_id").isin(*rules.RETAIL_BUSINESS_TYPE_IDS))
-    lines = explode_lines(orders, [F.col("country.country_code").alias("country_code"), F.trunc("registered_date", "month").alias("month")])
+    lines = explode_lines(orders, [F.col("country.country_code").alias("country_code"), F.trunc("registered_date", "month").alias("month")],
+                          fields=["product_id", "quantity", "total"])
     # summed before the catalog joins, which may hold a product under several categories
     sold = (lines.where("product_id is not null and quantity > 0 and total > 0")
             .groupBy("country_code", "month", "product_id").agg(F.sum("quantity").alias("units"), F.sum("total").alias("paid")))

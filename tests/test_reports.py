@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 
 import pytest
 
-from basketry.operators import quality, usage
+from basketry.operators import quality, sales, usage
 from basketry.plans import reference_sql, reports
 from basketry.sources.tables import Tables
 from conftest import assert_same_rows, data_root, duck_for
@@ -117,3 +118,11 @@ def test_column_usage_equals_a_scan_of_each_text(spark, sf01):
     assert {k[:2] for k in got if k[2] == "p@x"} == {
         ("p.d.orders", "total"), ("p.d.orders", "user_id"), ("p.d.users", "id"), ("s.one", "a"), ("s.one", "b"), ("s.one", "f"),
         ("s.two", "a"), ("s.two", "b"), ("s.two", "f"), ("s.one", "y"), ("s.one", "w")}
+
+
+def test_sales_by_day_read_only_the_line_fields_they_need(spark, sf01):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 9999)
+    plan = sales.product_daily_sales(Tables(spark, sf01).order_facts)._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    read = set(re.findall(r"details:array<struct<(.*?)>>", "".join(re.findall("ReadSchema: .*", plan))))
+    assert read == {"product:struct<product_id:bigint>,quantity:bigint,subtotal:decimal(18,2),total:decimal(18,2)"}
