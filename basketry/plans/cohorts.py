@@ -47,34 +47,37 @@ def acquisition_cohort(spark: SparkSession, tables_dir: str, start: dt.date = WI
 
 
 def acquisition_reorders(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
-                         end: dt.date = WINDOW_END, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                         end: dt.date = WINDOW_END, horizon_days: int = HORIZON_DAYS,
+                         pattern: str = rules.OWN_BRAND_PATTERN) -> DataFrame:
     t = Tables(spark, tables_dir)
-    cohort = cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end)
+    cohort = cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end, pattern)
     return cohorts.orders_within_horizon(cohort, t.order_facts, t.countries, t.fx_rates, start, horizon_days)
 
 
 def _reorder_per_user(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date,
-                      horizon_days: int) -> DataFrame:
+                      horizon_days: int, pattern: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    cohort = cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end)
+    cohort = cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end, pattern)
     reorders = cohorts.orders_within_horizon(cohort, t.order_facts, t.countries, t.fx_rates, start, horizon_days)
     return cohorts.cohort_with_reorders(cohort, cohorts.reorder_totals(reorders))
 
 
 def reorder_report_60d(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
-                       end: dt.date = WINDOW_END, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    return cohorts.reorder_summary(_reorder_per_user(spark, tables_dir, start, end, horizon_days))
+                       end: dt.date = WINDOW_END, horizon_days: int = HORIZON_DAYS,
+                       pattern: str = rules.OWN_BRAND_PATTERN) -> DataFrame:
+    return cohorts.reorder_summary(_reorder_per_user(spark, tables_dir, start, end, horizon_days, pattern))
 
 
 def reorder_rate_by_vendor_type(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
-                                end: dt.date = WINDOW_END, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    return cohorts.reorder_rate(_reorder_per_user(spark, tables_dir, start, end, horizon_days))
+                                end: dt.date = WINDOW_END, horizon_days: int = HORIZON_DAYS,
+                                pattern: str = rules.OWN_BRAND_PATTERN) -> DataFrame:
+    return cohorts.reorder_rate(_reorder_per_user(spark, tables_dir, start, end, horizon_days, pattern))
 
 
 def days_to_second_order(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
-                         end: dt.date = WINDOW_END) -> DataFrame:
+                         end: dt.date = WINDOW_END, pattern: str = rules.OWN_BRAND_PATTERN) -> DataFrame:
     t = Tables(spark, tables_dir)
-    cohort = cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end)
+    cohort = cohorts.acquisition_cohort(t.customer_orders, t.partners, start, end, pattern)
     return cohorts.days_to_second_order(cohort, t.order_facts)
 
 
@@ -85,9 +88,10 @@ def onboarding_cohort(spark: SparkSession, tables_dir: str, start: dt.date = WIN
 
 
 def first_basket_categories(spark: SparkSession, tables_dir: str, start: dt.date = WINDOW_START,
-                            end: dt.date = WINDOW_END, plus_day: dt.date = PLUS_DAY) -> DataFrame:
+                            end: dt.date = WINDOW_END, plus_day: dt.date = PLUS_DAY,
+                            pattern: str = rules.OWN_BRAND_PATTERN) -> DataFrame:
     t = Tables(spark, tables_dir)
-    cohort = cohorts.onboarding_cohort(t.customer_orders, t.partners, start, end)
+    cohort = cohorts.onboarding_cohort(t.customer_orders, t.partners, start, end, pattern)
     return categories.first_basket_categories(cohort, t.order_facts, t.customer_orders, t.subscriptions, t.users,
                                               t.countries, t.product_snapshots, start, end, plus_day)
 

@@ -8,6 +8,8 @@ which name shared storage on a cluster.  Every write replaces its table whole
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_SETTING = "basketry.output.dir"
@@ -43,6 +45,18 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return read_back(df.sparkSession, path, df)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the checkpoint folder and read it back.
+
+    Whatever uses the result several times doesn't compute it again, also
+    after an executor is lost.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return read_back(spark, path, df)
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a stored table with the column order and types of ``like``."""
     # with the schema given, a table without rows can be read too

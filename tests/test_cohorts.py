@@ -100,3 +100,9 @@ def test_marketing_vouchers_keep_only_non_care_redeemed_in_window(spark):
     orders = spark.createDataFrame([(10,), (11,), (14,)], "order_id bigint")
     flagged = {r.order_id: r.voucher_type for r in trials.with_voucher_flag(orders, kept).collect()}
     assert flagged == {10: "mkt voucher", 11: None, 14: "mkt voucher"}
+
+
+@pytest.mark.parametrize("job", [cohorts.reorder_report_60d, cohorts.reorder_rate_by_vendor_type])
+def test_reorder_reports_take_another_store_brand(spark, sf01, job):
+    types = lambda **brand: {r.vendor_type for r in job(spark, sf01, **brand).select("vendor_type").collect()}
+    assert "DMart" in types() and "DMart" not in types(pattern="no store has this name")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketry.functions import rules
 from basketry.operators import products
 from basketry.plans import feed, reference_sql
+from basketry.sources.tables import Tables
 from conftest import assert_same_rows, duck_for
 
 
@@ -79,3 +80,15 @@ def test_rating_summary_rounds_half_up_and_keeps_empty_stars_null(spark):
     r = products.rating_summary(lines).collect()[0]
     assert (r.rating, r.total_ratings) == (Decimal("4.3"), 4)
     assert [r[f"qty_ratings_{k}_star"] for k in range(1, 6)] == [None, None, None, 3, 1]
+
+
+def test_badges_take_country_totals_from_stored_sales(spark, sf01):
+    t = Tables(spark, sf01)
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString(" ").count("ingested_at")
+    assert scans(products.sku_sales(t.order_facts, t.vendor_products, feed.BADGES_AS_OF)) > 0
+    assert scans(products.sales_badges(t.order_facts, t.vendor_products, feed.BADGES_AS_OF)) == 0
+
+
+def test_filtered_ratings_take_another_store_brand(spark, sf01):
+    assert feed.product_ratings_filtered(spark, sf01).count() > 0
+    assert feed.product_ratings_filtered(spark, sf01, pattern="no store has this name").isEmpty()

@@ -54,8 +54,8 @@ def brute_force_pagerank(baskets: list[list[int]], damping: float = 0.85) -> tup
 
 def test_copurchase_rank_equals_power_iteration_on_small_baskets(spark):
     # Made-up baskets: a hub product in most baskets, a separate component,
-    # single-item and empty baskets that add no edges.
-    baskets = [[1, 2, 3], [1, 2], [1, 4], [1, 5, 6, 7], [2, 3], [10, 11], [10, 11, 12], [8], [], [1, 3, 5]]
+    # single-item and empty baskets that add no edges, and equal baskets in any order.
+    baskets = [[1, 2, 3], [1, 2], [1, 4], [1, 5, 6, 7], [2, 3], [10, 11], [10, 11, 12], [8], [], [1, 3, 5], [2, 1], [5, 3, 1], [1, 2]]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(baskets)], "order_id bigint, items array<bigint>")
     got = {r.product_id: (r.rank, r.degree) for r in graph.copurchase_rank(df).collect()}
     want_rank, want_degree = brute_force_pagerank(baskets)
