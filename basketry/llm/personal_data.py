@@ -99,7 +99,8 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> Data
 
     Places count code points from 0 and the end is exclusive. Spans of
     different kinds may overlap. A NULL or empty text has no spans; all rows
-    and other columns stay as they are.
+    and columns stay as they are, but for an earlier column ``spans``, which is
+    replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.withColumn("spans", F.concat(*[_spans(text, kind) for kind in kinds]))

@@ -113,7 +113,8 @@ def quality_by_density(docs: DataFrame, labels: DataFrame, learn: Column, shrink
     ``learn`` is a condition on ``doc_id``: only labels of such rows are used.
     Returns one row (doc_id, score) for each row of ``docs``; NULL texts count
     as empty, rows without an id are scored too. Without rows of both labels
-    every score is 0.5. All labelled rows enter the fit, as sums.
+    every score is 0.5. All labelled rows enter the fit, as sums; a repeated
+    document counts as often as it occurs.
     """
     statistics = stage(docs.select("doc_id", _statistics(F.coalesce("text", F.lit(""))).alias("x")), "statistics")
     known = statistics.join(clear_labels(labels, label).where(learn), "doc_id")

@@ -112,8 +112,8 @@ def train_quality_ngrams(docs: DataFrame, labels: DataFrame, learn: Column, max_
 def apply_quality_rules(docs: DataFrame, model: tuple[np.ndarray, float], thresholds: Thresholds = Thresholds()) -> DataFrame:
     """``docs`` with a column ``quality`` of counts, ``probability``, ``base_failed`` and ``kept``.
 
-    All other columns and all rows stay as they are. A NULL or empty text has
-    no words and fails.
+    All rows and columns stay as they are, but for an earlier column
+    ``quality``, which is replaced. A NULL or empty text has no words and fails.
     """
     weights, offset = model
 

@@ -91,6 +91,16 @@ def test_quality_rules_count_and_keep(labelled, docs):
             len(words), sum(map(len, words)), len(inside))
 
 
+def test_results_replace_a_column_of_their_name(docs):
+    model = np.zeros(2 * quality_rules.BUCKETS, np.float32), 0.0
+    named = docs.withColumn("quality", F.lit("old")).withColumn("spans", F.lit("old")).withColumn("probability", F.lit("own"))
+    scored = quality_rules.apply_quality_rules(named, model)
+    found = personal_data.find_personal_data(scored)
+    assert found.columns == named.columns
+    rows = found.select("quality.n_words", "spans", "probability").collect()
+    assert len(rows) == 12 and all(r.spans == [] and r.n_words >= 0 and r.probability == "own" for r in rows)
+
+
 def test_suffix_array_sorts_suffixes():
     draw = np.random.default_rng(3)
     for n in range(1, 60):
