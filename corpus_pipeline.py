@@ -21,7 +21,10 @@ from basketry.llm.staging import stage
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; the classifier learns from the labels in the tables folder."""
+    """Documents that pass the quality rules; the classifier learns from the labels in the tables folder.
+
+    NULL and empty texts have no words and go.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = train_quality_ngrams(docs, labels, F.lit(True))
     texts = docs.select(F.struct(*docs.columns).alias("row"), "text")
@@ -45,12 +48,12 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents taken as often, and as far, as their source's target weight asks for."""
+    """Documents taken as often, and as far, as their source's target weight asks for; texts without words give nothing."""
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """The place of every document's tokens in training sequences; a NULL or empty text is its end token alone."""
     return pack_documents(docs)
 
 
