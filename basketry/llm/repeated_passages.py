@@ -270,7 +270,8 @@ def remove_repeats(docs: DataFrame, how: Passages = Passages()) -> DataFrame:
 
     ``kept`` holds the bytes that no repeated string covers and ``removed``
     the ranges (start, end) taken out. NULL texts count as empty. Ids should
-    be unique; rows without an id stay whole.
+    be unique: rows that share one each lose the ranges found in any of them.
+    Rows without an id stay whole.
     """
     def rebuild(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
