@@ -135,6 +135,17 @@ def test_recommendations_beat_the_most_popular_products(spark, sf01):
     assert judged.count() >= 1000 and met >= 1.2 * judged.join(popular, "product_id", "left_semi").count()
 
 
+def test_recommendation_candidates_are_shuffled_once(spark):
+    # Made-up purchases: buyer 1 knows two stores, buyer 2 one, and buyer 3 bought without a store.
+    rows = [(1, "ar", 5, 10), (1, "ar", 5, 10), (1, "ar", 6, 11), (2, "ar", 5, 12), (2, "ar", 5, 10), (3, "ar", None, 13)]
+    bought = spark.createDataFrame(rows, "user_id bigint, country string, store_id bigint, product_id bigint")
+    found = recommendations.ranked_products(bought, [(3.0, 10.0)], 2)
+    assert {(r.user_id, r["rank"], r.product_id) for r in found.collect()} == {(1, 1, 10), (1, 2, 11), (2, 1, 10), (2, 2, 12), (3, 1, 10), (3, 2, 11)}
+    plan = recommendations.ranked_products(bought, recommendations.CHOICES, 2)._jdf.queryExecution().executedPlan().toString()
+    after_the_move, moved, _ = plan.partition("REPARTITION_BY_COL")
+    assert moved and after_the_move.count("Exchange hashpartitioning") == 1
+
+
 def test_adoption_funnel_on_day_60_and_61(made):
     row = lambda user, n, id, **more: {"user_id": user, "order_id": id, "registered_date_partition": day(n), "business": "Restaurant"} | more
     trial = {"qc_trial": True, "business_type_id": 2}
