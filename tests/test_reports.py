@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -126,3 +127,14 @@ def test_sales_by_day_read_only_the_line_fields_they_need(spark, sf01):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     read = set(re.findall(r"details:array<struct<(.*?)>>", "".join(re.findall("ReadSchema: .*", plan))))
     assert read == {"product:struct<product_id:bigint>,quantity:bigint,subtotal:decimal(18,2),total:decimal(18,2)"}
+
+
+def test_daily_sales_count_an_order_once_without_a_set_of_order_ids(made):
+    # Made-up orders: order 1 has product 7 on two lines, order 2 on one, and a line without a product.
+    line = lambda p: {"product": {"product_id": p}, "quantity": 2, "subtotal": Decimal(0), "total": Decimal(3)}
+    head = {"restaurant": {"id": 4}, "registered_date": dt.date(2025, 7, 1), "confirmed_order": 1, "ingested_at": dt.datetime(2025, 7, 1)}
+    found = sales.product_daily_sales(made("order_facts", [
+        head | {"order_id": 1, "details": [line(8), line(7), line(7)]}, head | {"order_id": 2, "details": [line(None), line(7)]}]))
+    assert {tuple(r) for r in found.collect()} == {(4, 7, dt.date(2025, 7, 1), 6, 2, Decimal(9), 3), (4, 8, dt.date(2025, 7, 1), 2, 1, Decimal(3), 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("HashAggregate") == 2  # sums before and after one shuffle
