@@ -66,6 +66,19 @@ def test_copurchase_rank_equals_power_iteration_on_small_baskets(spark):
     assert sum(r for r, _ in got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_a_rank_step_shuffles_ranks_but_no_edges(spark):
+    # Made-up edges, kept by product as the rank keeps them.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    links = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "product_id bigint, neighbour bigint, part double").repartition(8, "product_id").persist()
+    links.count()
+    ranks = spark.createDataFrame([(1, 0.5), (2, 0.5)], "product_id bigint, rank double")
+    plan = graph._step(links, graph._step(links, ranks, 2, 0.85), 2, 0.85)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    links.unpersist()
+    moved = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" not in line]
+    assert len(moved) == 3  # the first ranks, and the sums of each step
+
+
 def test_product_copurchase_rank_on_odd_rows(spark, odd):
     con = duck_for(odd)
     rows = con.execute(f"""
