@@ -151,3 +151,14 @@ def test_low_rating_cases_follow_the_order(spark, scratch):
     assert step("c", [answer(9, None, "1", noon)], [moved, emptied]) == {(1, 11): (2, 7, 1, Decimal("7.00"))}
     # A second star for the same question makes the answer void.
     assert step("d", [answer(1, "11", "3", noon)], [_version(4, noon)]) == {}
+
+
+def test_order_state_is_kept_on_disk_and_session_settings_stay(spark, scratch):
+    root = f"{scratch}/stream-state"
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    _arrive(spark, f"{root}/in/a", [_version(1, dt.datetime(2025, 7, 1, 11))])
+    query = jobs.stream_order_lines(jobs.order_versions(spark, f"{root}/in/*"), f"{root}/out", f"{root}/cp")
+    [state] = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 1 and any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert spark.conf.get(provider) == before
