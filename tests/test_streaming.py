@@ -162,3 +162,15 @@ def test_order_state_is_kept_on_disk_and_session_settings_stay(spark, scratch):
     [state] = query.lastProgress["stateOperators"]
     assert state["numRowsTotal"] == 1 and any(name.startswith("rocksdb") for name in state["customMetrics"])
     assert spark.conf.get(provider) == before
+
+
+def test_a_quiet_day_is_written_to_one_file(spark, scratch):
+    root = f"{scratch}/stream-files"
+    noon = dt.datetime(2025, 7, 1, 12)
+    # Made-up arrivals: 40 orders of one day, each rated with one star.
+    _arrive(spark, f"{root}/answers/a", [(str(n), "11", "stars-product", "1", True, noon) for n in range(40)], SURVEY_ANSWERS)
+    _arrive(spark, f"{root}/orders/a", [_version(n, noon) for n in range(40)])
+    jobs.stream_low_rating_cases(jobs.survey_stream(spark, f"{root}/answers/*"), jobs.order_versions(spark, f"{root}/orders/*"),
+                                 f"{root}/out", f"{root}/cp")
+    assert jobs.low_rating_cases(spark, f"{root}/out").count() == 40
+    assert len(jobs.low_rating_cases(spark, f"{root}/out").inputFiles()) == 1
