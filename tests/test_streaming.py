@@ -174,3 +174,14 @@ def test_a_quiet_day_is_written_to_one_file(spark, scratch):
                                  f"{root}/out", f"{root}/cp")
     assert jobs.low_rating_cases(spark, f"{root}/out").count() == 40
     assert len(jobs.low_rating_cases(spark, f"{root}/out").inputFiles()) == 1
+
+
+def test_latest_orders_keep_one_state_entry_per_order(spark, scratch):
+    root = f"{scratch}/stream-latest-state"
+    t = dt.datetime
+    # Made-up arrivals: order 1 in two versions, one of them twice, and order 2.
+    first = _version(1, t(2025, 7, 1, 11))
+    _arrive(spark, f"{root}/in/a", [first, first, _version(1, t(2025, 7, 2)), _version(2, t(2025, 7, 1, 12))])
+    query = jobs.stream_latest_orders(jobs.order_versions(spark, f"{root}/in/*"), f"{root}/out", f"{root}/cp")
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [2]
+    assert {(r.order_id, r.versions) for r in jobs.latest_orders(spark, f"{root}/out").collect()} == {(1, 2), (2, 1)}
